@@ -151,9 +151,8 @@ def readability(df: DataFrame) -> DataFrame:
     ease = F.lit(206.835) - F.lit(1.015) * w / sentences - F.lit(84.6) * syllables / w
     staged = df.withColumn("reading_ease", F.when(w > 0, ease))
     e = F.col("reading_ease")
-    return staged.withColumn(
-        "complexity_score", F.least(F.greatest(F.lit(1.0) - e / F.lit(100.0), F.lit(0.0)), F.lit(1.0))
-    )
+    clamped = F.least(F.greatest(F.lit(1.0) - e / F.lit(100.0), F.lit(0.0)), F.lit(1.0))
+    return staged.withColumn("complexity_score", F.when(e.isNotNull(), clamped))
 
 
 def rating_features(df: DataFrame) -> DataFrame:
