@@ -28,9 +28,6 @@ from revlake.sources import readers, schemas, sinks
 
 log = logging.getLogger("revlake")
 
-# Hash buckets per partition value when writing a partitioned table, so one
-# hot year is written by many tasks while the number of files stays bounded.
-WRITE_SPREAD = 16
 # Upper bound on rows per written file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -47,13 +44,16 @@ def count_report(spark: SparkSession, label: str, items: dict[str, str], fmt: st
     return out
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite", spread: int = WRITE_SPREAD) -> None:
-    """Write ``df`` partitioned by ``column``.  Rows are first spread over
-    ``spread`` hash buckets per value of ``column``, so a value holding most
-    rows is still written in parallel and files stay few per value."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != column]), F.lit(spread))
+def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by ``column``.
+
+    A rebalance on ``column`` lets adaptive execution size the write tasks
+    from the real data: small values are packed together and a value holding
+    most rows (a hot year) is split over several tasks, so files come out
+    near the advisory partition size instead of one per task and value.
+    """
     (
-        df.repartition(F.col(column), bucket)
+        df.hint("rebalance", column)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(column)

@@ -65,5 +65,7 @@ def gold_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def silver_table(spark: SparkSession, path: str) -> DataFrame:
-    """A written Silver table (partitioned by ``review_year``) in Silver order."""
-    return scan_typed(spark, path, schemas.SILVER)
+    """A Silver table written by this library (partitioned by
+    ``review_year``), read with its declared schema, in Silver order.  Use
+    ``scan_typed`` for Silver files of other writers."""
+    return spark.read.schema(schemas.SILVER).parquet(path).select(*schemas.SILVER.fieldNames())
