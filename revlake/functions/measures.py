@@ -37,6 +37,11 @@ def percentage(n: Column | str, d: Column | str) -> Column:
     return F.when(den != 0, F.signum(num) * hundredths / F.lit(100.0))
 
 
+def nps(high: Column | str, low: Column | str, n: Column | str) -> Column:
+    """Net promoter score: percentage of high minus low ratings, -100 to 100."""
+    return percentage(col(high) - col(low), n)
+
+
 def int_mean(c: Column | str) -> Column:
     """Mean of an integer column truncated toward zero, NULL without values."""
     x = col(c)

@@ -78,7 +78,7 @@ def executive_dashboard(gold: DataFrame) -> DataFrame:
         "avg_product_price",
         "high_rated_reviews",
         _pct("high_rated_reviews").alias("high_rating_percentage"),
-        M.percentage(F.col("high_rated_reviews") - F.col("_low_rated"), F.col("total_reviews")).alias("nps_score"),
+        M.nps("high_rated_reviews", "_low_rated", "total_reviews").alias("nps_score"),
         B.time_period("review_year").alias("time_period"),
         B.covid_period("review_year").alias("covid_period"),
         "season",
@@ -252,7 +252,7 @@ def time_trends_dashboard(gold: DataFrame) -> DataFrame:
         "avg_product_price",
         "high_rated_reviews",
         _pct("high_rated_reviews").alias("high_rating_percentage"),
-        M.percentage(F.col("high_rated_reviews") - F.col("_low"), F.col("total_reviews")).alias("nps_score"),
+        M.nps("high_rated_reviews", "_low", "total_reviews").alias("nps_score"),
     )
 
 
@@ -314,7 +314,7 @@ def _weighted_period(gold: DataFrame, period_name: str, period_col) -> DataFrame
         "total_negative",
         _pct("total_positive").alias("positive_percentage"),
         _pct("total_negative").alias("negative_percentage"),
-        M.percentage(F.col("_high") - F.col("_low"), F.col("total_reviews")).alias("nps_score"),
+        M.nps("_high", "_low", "total_reviews").alias("nps_score"),
     )
 
 

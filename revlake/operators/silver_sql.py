@@ -8,6 +8,15 @@
 # White space for edge trimming, as in the Spark rules.
 _WS = "[ \\t\\n\\r\\f\\v]"
 
+
+def verified_flag_sql(c: str) -> str:
+    """DuckDB 0/1 verified flag of a free-form string column."""
+    return (
+        f"CASE WHEN lower(trim({c})) IN ('true', 't', 'yes', 'y', '1') "
+        f"OR (regexp_full_match(trim({c}), '[+-]?[0-9]+') AND NOT regexp_full_match(trim({c}), '[+-]?0+')) "
+        f"THEN 1 ELSE 0 END"
+    )
+
 SILVER_CTE = f"""
 WITH r AS (
     SELECT DISTINCT parent_asin, asin, user_id, rating, overall, title, "text", images,
@@ -56,10 +65,7 @@ sv AS (
            coalesce(helpful_vote, helpful_votes) AS helpful_vote,
            coalesce(rating_number, rating_count) AS rating_number,
            verified_purchase,
-           CASE WHEN lower(trim(verified_purchase)) IN ('true', 't', 'yes', 'y', '1')
-                  OR (regexp_full_match(trim(verified_purchase), '[+-]?[0-9]+')
-                      AND NOT regexp_full_match(trim(verified_purchase), '[+-]?0+'))
-                THEN 1 ELSE 0 END AS verified_flag,
+           {verified_flag_sql("verified_purchase")} AS verified_flag,
            parent_asin, product_title, main_category, product_details, title, "text"
     FROM silver
 )

@@ -11,11 +11,11 @@ import logging
 import os
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlake.functions import scalars as S
 from revlake.operators import dashboards as D
@@ -178,19 +178,22 @@ def build_gold_marts(
     """
     configure(spark)
     view = silver_view(silver)
-    written: dict[str, str] = {}
-    refused: list[str] = []
-    for name, frame in MT.build_marts(view).items():
-        path = f"{marts_root.rstrip('/')}/{name}"
-        mode = "overwrite" if overwrite or not sinks.holds_data(spark, path) else "errorifexists"
-        try:
-            sinks.materialize(frame, path, mode)
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-                raise
-            refused.append(name)
-            continue
-        written[name] = path
+    root = marts_root.rstrip("/")
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str | None]:
+        name, frame = item
+        path = f"{root}/{name}"
+        if not overwrite and sinks.holds_data(spark, path):
+            return name, None
+        sinks.materialize(frame, path, "overwrite")
+        return name, path
+
+    # The marts are independent jobs over the same Silver scan; submitting
+    # them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=len(MT.MART_NAMES)) as pool:
+        results = list(pool.map(write, MT.build_marts(view).items()))
+    written = {name: path for name, path in results if path is not None}
+    refused = [name for name, path in results if path is None]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, path in written.items():
         sinks.register_table(spark, f"{database}.ext_gold_{name}", path)

@@ -373,3 +373,30 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
         _lexicon(spark, root),
         scratch_dir(spark, "daily"),
     )
+
+
+# Further analyses.
+
+def brand_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    from revlake.operators import insights
+
+    return insights.brand_category_sentiment(gold(spark, root))
+
+
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    from revlake.operators import insights
+
+    return insights.reviewer_activity(silver_rows(spark, root))
+
+
+def product_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    from revlake.operators import insights
+
+    return insights.product_rating_drift(silver_view(spark, root))
+
+
+def late_landing_profile(spark: SparkSession, root: str) -> DataFrame:
+    from revlake.operators import insights
+
+    reviews, _ = _raw(spark, root)
+    return insights.late_landing_profile(reviews)

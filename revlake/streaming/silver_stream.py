@@ -23,7 +23,11 @@ from revlake.sources import schemas
 REVIEW_COLUMNS = [f.name for f in schemas.RAW_REVIEWS.fields if f.name != "landed_at"]
 
 
-def landed_reviews(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
+# Landed files taken per micro-batch.
+FILES_PER_BATCH = 16
+
+
+def landed_reviews(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schemas.RAW_REVIEWS)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from revlake.operators import dashboards as D
+from revlake.operators import insights as IN
 from revlake.operators import marts as MT
 from revlake.operators import silver_sql as SQ
 from revlake.plans import queries as Q
@@ -33,6 +34,10 @@ CASES = [
     (Q.historical_recent_weighted, D.HISTORICAL_RECENT_WEIGHTED_SQL),
     (Q.covid_impact_weighted, D.COVID_IMPACT_WEIGHTED_SQL),
     (Q.intensity_rollup_weighted, D.INTENSITY_ROLLUP_WEIGHTED_SQL),
+    (Q.brand_category_sentiment, IN.BRAND_CATEGORY_SENTIMENT_SQL),
+    (Q.reviewer_activity, IN.REVIEWER_ACTIVITY_SQL),
+    (Q.product_rating_drift, IN.PRODUCT_RATING_DRIFT_SQL),
+    (Q.late_landing_profile, IN.LATE_LANDING_PROFILE_SQL),
 ]
 
 
