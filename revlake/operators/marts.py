@@ -74,15 +74,31 @@ def product_year(silver_view: DataFrame) -> DataFrame:
     )
 
 
-def top_n_per_group(df: DataFrame, keys: list[str], order: list, n: int, rank_col: str = "rk") -> DataFrame:
+# Sub-groups per group in the first ranking level of ``top_n_per_group``.
+TOP_N_FAN_IN = 64
+
+
+def top_n_per_group(df: DataFrame, keys: list[str], order: list, n: int, rank_col: str = "rk", fan_in: int = TOP_N_FAN_IN) -> DataFrame:
     """Rows numbered 1, 2, ... per group by ``order``; those with rank <= n.
 
-    Filtering directly on ``row_number`` lets Spark limit each group inside
-    every map task before the shuffle (a window group limit), so a group
-    holding a third of the rows still ships at most ``n`` rows per task.
+    Filtering on ``row_number`` lets Spark keep at most ``n`` rows per group
+    inside every task before a shuffle (a window group limit).  That alone
+    still sends ``n`` rows from every map task of a big group to one reducer,
+    so ranking runs in two levels: first within (group, map partition modulo
+    ``fan_in``), which spreads a hot group's candidates over ``fan_in``
+    reducers, then within the group over at most ``n * fan_in`` survivors.
+    The result is exact: a row among a group's first ``n`` is among the first
+    ``n`` of its sub-group.  ``order`` should be a total order for
+    repeatable ranks.
     """
+    staged = df
+    if fan_in and fan_in > 1:
+        sub = F.pmod(F.spark_partition_id(), F.lit(fan_in))
+        staged = df.withColumn("_sub", sub)
+        first = Window.partitionBy(*keys, "_sub").orderBy(*order)
+        staged = staged.withColumn("_r1", F.row_number().over(first)).where(F.col("_r1") <= n).drop("_r1", "_sub")
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    return staged.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
 def top_reviews(silver_view: DataFrame, n: int = 100) -> DataFrame:
@@ -92,8 +108,10 @@ def top_reviews(silver_view: DataFrame, n: int = 100) -> DataFrame:
         F.col("rating").desc_nulls_last(),
         F.col("event_ts").desc_nulls_last(),
         F.col("parent_asin").asc_nulls_last(),
+        F.col("product_title").asc_nulls_last(),
         F.col("title").asc_nulls_last(),
         F.col("text").asc_nulls_last(),
+        F.col("verified_purchase").asc_nulls_last(),
     ]
     ranked = top_n_per_group(silver_view, ["review_year"], order, n)
     return ranked.select(
