@@ -12,6 +12,21 @@ def rows() -> Column:
     return F.count(F.lit(1))
 
 
+def group_count(df, keys: list):
+    """Rows per group; a NULL key is a group of its own."""
+    return df.groupBy(*keys).agg(rows().alias("n"))
+
+
+def distinct_count(c: Column | str) -> Column:
+    """Exact number of distinct non-NULL values."""
+    return F.count_distinct(col(c))
+
+
+def sample_stddev(c: Column | str) -> Column:
+    """Sample standard deviation; NULL with fewer than two values."""
+    return F.stddev_samp(col(c))
+
+
 def count_where(pred: Column) -> Column:
     """Rows where the predicate is true; 0 when none."""
     return F.count_if(F.coalesce(pred, F.lit(False)))
@@ -50,7 +65,7 @@ def int_mean(c: Column | str) -> Column:
     return F.when(n > 0, (F.signum(total) * _exact_div(F.abs(total), n)).cast("long"))
 
 
-def ratio_of_means(numerator: Column | str, denominator: Column | str) -> Column:
-    """Mean numerator over mean denominator when the latter is positive."""
-    d = F.avg(col(denominator))
-    return F.when(d > 0, F.avg(col(numerator)) / d)
+def price_performance_ratio(avg_rating: Column | str, price: Column | str) -> Column:
+    """Mean rating per unit of price, NULL unless the price is positive."""
+    p = col(price)
+    return F.when(p > 0, col(avg_rating) / p)

@@ -41,7 +41,7 @@ def executive_dashboard(gold: DataFrame) -> DataFrame:
     keys = ["review_year", "review_month", "main_category", "brand", "season", "is_holiday_season", "is_weekend"]
     agg = filter_dated(gold).groupBy(*keys).agg(
         M.rows().alias("total_reviews"),
-        F.count_distinct("asin_unified").alias("unique_products"),
+        M.distinct_count("asin_unified").alias("unique_products"),
         F.avg("rating").alias("overall_customer_satisfaction"),
         F.avg("ensemble_score").alias("overall_sentiment_score"),
         F.avg("sentiment_confidence").alias("avg_confidence"),
@@ -133,7 +133,7 @@ def product_performance_dashboard(gold: DataFrame) -> DataFrame:
         B.performance_category("avg_rating").alias("performance_category"),
         B.volume_category("total_reviews").alias("volume_category"),
         _pct("_high").alias("high_rating_percentage"),
-        F.when(price > 0, F.col("avg_rating") / price).alias("price_performance_ratio"),
+        M.price_performance_ratio("avg_rating", price).alias("price_performance_ratio"),
     )
 
 
@@ -154,7 +154,7 @@ def sentiment_analysis_dashboard(gold: DataFrame) -> DataFrame:
         F.avg("reading_ease").alias("avg_readability"),
         F.avg("complexity_score").alias("avg_complexity"),
         F.avg("avg_word_length").alias("avg_word_length"),
-        F.stddev_samp("ensemble_score").alias("sentiment_std_dev"),
+        M.sample_stddev("ensemble_score").alias("sentiment_std_dev"),
         M.count_where(F.col("rating_sentiment_alignment") == "aligned").alias("aligned_reviews"),
         M.count_where(F.col("rating_sentiment_alignment") == "misaligned").alias("misaligned_reviews"),
         M.count_where(F.col("sentiment_confidence") < 0.5).alias("low_confidence_predictions"),
@@ -222,7 +222,7 @@ def time_trends_dashboard(gold: DataFrame) -> DataFrame:
     keys = ["review_year", "review_month", "main_category", "brand", "season"]
     agg = filter_dated(gold).groupBy(*keys).agg(
         M.rows().alias("total_reviews"),
-        F.count_distinct("asin_unified").alias("unique_products"),
+        M.distinct_count("asin_unified").alias("unique_products"),
         F.avg("rating").alias("avg_rating"),
         F.avg("ensemble_score").alias("avg_sentiment"),
         M.count_where(_label("positive")).alias("positive_reviews"),

@@ -135,15 +135,25 @@ def conform_silver(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Columns that files may spell two ways: (kept name, legacy name).
+SYNONYMS = (("rating", "overall"), ("helpful_vote", "helpful_votes"), ("rating_number", "rating_count"))
+
+
+def coalesce_synonyms(df: DataFrame) -> DataFrame:
+    """Each kept name takes its first non-NULL spelling; legacy names go."""
+    merged = df.withColumns({keep: F.coalesce(keep, legacy) for keep, legacy in SYNONYMS})
+    return merged.drop(*[legacy for _, legacy in SYNONYMS])
+
+
 def silver_view(silver: DataFrame) -> DataFrame:
     """The typed Silver view: synonyms merged and a 0/1 verified flag."""
-    return silver.select(
+    return coalesce_synonyms(silver).select(
         "review_year",
         "event_ts",
-        F.coalesce("rating", "overall").alias("rating"),
+        "rating",
         "product_price",
-        F.coalesce("helpful_vote", "helpful_votes").alias("helpful_vote"),
-        F.coalesce("rating_number", "rating_count").alias("rating_number"),
+        "helpful_vote",
+        "rating_number",
         "verified_purchase",
         S.verified_flag("verified_purchase").alias("verified_flag"),
         "parent_asin",

@@ -22,6 +22,16 @@ from revlake.sources import schemas
 
 REVIEW_COLUMNS = [f.name for f in schemas.RAW_REVIEWS.fields if f.name != "landed_at"]
 
+# Deduplication state grows with the number of distinct reviews, so it is
+# kept in RocksDB (on local disk, off the JVM heap) rather than in memory.
+# Spark records the provider in the checkpoint, so restarts keep using it.
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _prepare(spark: SparkSession) -> None:
+    configure(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+
 
 # Landed files taken per micro-batch.
 FILES_PER_BATCH = 16
@@ -87,7 +97,7 @@ def stream_reviews_to_silver(
 ) -> DataFrame:
     """Process everything landed so far into Silver (appended, partitioned by
     ``review_year``) and return the Silver table."""
-    configure(spark)
+    _prepare(spark)
     query = (
         clean_stream(landed_reviews(spark, landing_path), meta)
         .writeStream.format("parquet")
@@ -121,7 +131,7 @@ def stream_year_summary(
     Aggregate state per year lives in the checkpoint; each micro-batch
     rewrites the (small) summary table with the complete current result.
     """
-    configure(spark)
+    _prepare(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(summary_path)
