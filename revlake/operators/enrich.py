@@ -20,6 +20,7 @@ from revlake.functions import scalars as S
 from revlake.functions import text as TX
 from revlake.operators import sentiment as SE
 from revlake.operators.silver import one_row_per_key
+from revlake.session import ensure_parallelism
 from revlake.sources import schemas
 
 
@@ -255,7 +256,8 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
             dtype = schemas.RAW_REVIEWS[name].dataType
             base = base.withColumn(name, F.lit(None).cast(dtype))
     enriched = (
-        base.transform(conform_reviews)
+        ensure_parallelism(base)
+        .transform(conform_reviews)
         .transform(calendar_features)
         .transform(text_features)
         .transform(readability)

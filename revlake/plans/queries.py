@@ -18,7 +18,7 @@ from revlake.operators import profiling as PR
 from revlake.operators import sentiment as SE
 from revlake.operators.silver import bronze_to_silver as _bronze_to_silver
 from revlake.operators.silver import silver_view as _silver_view
-from revlake.session import configure, scratch_dir
+from revlake.session import configure, ensure_parallelism, scratch_dir
 from revlake.sources import readers, tables
 
 
@@ -211,7 +211,7 @@ def rating_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
-    return SE.ensemble(SE.score_text(_with_id(reviews), _lexicon(spark, root), "text"))
+    return SE.ensemble(SE.score_text(ensure_parallelism(_with_id(reviews)), _lexicon(spark, root), "text"))
 
 
 def valence_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -232,13 +232,14 @@ def ensemble_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_alignment(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
-    scored = SE.ensemble(SE.score_text(E.rating_features(E.conform_reviews(reviews)), _lexicon(spark, root), "text"))
+    staged = ensure_parallelism(E.rating_features(E.conform_reviews(reviews)))
+    scored = SE.ensemble(SE.score_text(staged, _lexicon(spark, root), "text"))
     return E.rating_alignment(scored).select("review_id", "rating_category", "final_sentiment", "rating_sentiment_alignment")
 
 
 def quality_features(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
-    staged = E.rating_features(E.text_features(E.conform_reviews(reviews)))
+    staged = ensure_parallelism(E.rating_features(E.text_features(E.conform_reviews(reviews))))
     scored = SE.ensemble(SE.score_text(staged, _lexicon(spark, root), "text"))
     matched = E.match_products(scored, E.product_dimension(meta))
     return E.quality_features(matched).select(

@@ -66,3 +66,18 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ensure_parallelism(df, minimum: int | None = None):
+    """Spread ``df`` over at least ``minimum`` partitions (default: the
+    cluster's default parallelism) before CPU-heavy per-row work.
+
+    A large input already has far more partitions than that and passes
+    through untouched; only a frame read from a few unsplittable files
+    (one Parquet row group is one task) is spread round-robin.
+    """
+    spark = df.sparkSession
+    target = minimum or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
