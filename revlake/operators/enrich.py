@@ -19,6 +19,7 @@ from revlake.functions import buckets as B
 from revlake.functions import scalars as S
 from revlake.functions import text as TX
 from revlake.operators import sentiment as SE
+from revlake.operators import silver_sql as _Q
 from revlake.operators.silver import one_row_per_key
 from revlake.session import ensure_parallelism
 from revlake.sources import schemas
@@ -269,3 +270,109 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
         .transform(lambda d: stamp_lineage(d, run))
     )
     return enriched.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.GOLD_FACT.fields])
+
+
+# Reference SQL (DuckDB) of the per-review queries over the raw tables.
+
+_RID = _Q.review_id_sql()
+_WS_RUN = "[^ \\t\\n\\r\\f\\v]+"
+_T = "coalesce(\"text\", '')"
+
+CONFORM_REVIEWS_SQL = f"""
+SELECT {_RID} AS review_id, user_id AS reviewer_id, "text" AS review_text, title AS summary,
+       coalesce(helpful_vote, helpful_votes) AS helpful_votes,
+       coalesce(total_votes, helpful_vote, helpful_votes) AS total_votes,
+       {_Q.verified_flag_sql("verified_purchase")} = 1 AS is_verified,
+       CAST(floor("timestamp" / 1000) AS BIGINT) AS unix_ts,
+       strftime(epoch_ms("timestamp"), '%Y-%m-%d %H:%M:%S') AS review_time,
+       coalesce({_Q.clean_rating_sql("rating")}, {_Q.clean_rating_sql("overall")}) AS rating
+FROM reviews
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+WITH t AS (SELECT {_RID} AS review_id, CAST(epoch_ms("timestamp") AS DATE) AS d FROM reviews)
+SELECT review_id, d AS review_date,
+       CAST(year(d) AS INTEGER) AS review_year, CAST(month(d) AS INTEGER) AS review_month,
+       CAST(quarter(d) AS INTEGER) AS review_quarter, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       dayofweek(d) IN (0, 6) AS is_weekend,
+       CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(d) IN (6, 7, 8) THEN 'Summer' WHEN month(d) IN (9, 10, 11) THEN 'Fall' END AS season,
+       month(d) IN (11, 12) AS is_holiday_season,
+       day(d) = 1 AS is_month_start,
+       d = last_day(d) AS is_month_end,
+       CASE WHEN d IS NULL THEN NULL WHEN year(d) < 2020 THEN 'Historical (1996-2019)' ELSE 'Recent (2020-2023)' END AS period
+FROM t
+"""
+
+_WORDS = f"len(regexp_extract_all({_T}, '{_WS_RUN}'))"
+
+TEXT_FEATURES_SQL = f"""
+SELECT {_RID} AS review_id,
+       CAST(length({_T}) AS INTEGER) AS review_length,
+       CAST(length(coalesce(title, '')) AS INTEGER) AS summary_length,
+       CAST({_WORDS} AS INTEGER) AS word_count,
+       CASE WHEN {_WORDS} > 0
+            THEN length(regexp_replace({_T}, '[ \\t\\n\\r\\f\\v]', '', 'g')) / {_WORDS} END AS avg_word_length,
+       CAST(length({_T}) - length(replace({_T}, '?', '')) AS INTEGER) AS question_count,
+       CAST(length({_T}) - length(replace({_T}, '!', '')) AS INTEGER) AS exclamation_count,
+       length({_T}) - length(replace({_T}, '!', '')) > 0 AS has_exclamation,
+       regexp_matches({_T}, '[A-Z]{{3}}') AS has_caps
+FROM reviews
+"""
+
+READABILITY_SCORES_SQL = f"""
+WITH c AS (
+    SELECT {_RID} AS review_id, {_WORDS} AS words,
+           greatest(len(regexp_extract_all({_T}, '[.!?]+')), 1) AS sentences,
+           greatest(len(regexp_extract_all({_T}, '[aeiouyAEIOUY]+')), {_WORDS}) AS syllables
+    FROM reviews
+), e AS (
+    SELECT review_id,
+           CASE WHEN words > 0 THEN 206.835::DOUBLE - 1.015::DOUBLE * words / sentences
+                                    - 84.6::DOUBLE * syllables / words END AS reading_ease
+    FROM c
+)
+SELECT review_id, reading_ease,
+       CASE WHEN reading_ease IS NOT NULL THEN least(greatest(1.0::DOUBLE - reading_ease / 100.0::DOUBLE, 0.0), 1.0) END
+           AS complexity_score
+FROM e
+"""
+
+RATING_FEATURES_SQL = f"""
+WITH c AS (
+    SELECT {_RID} AS review_id, coalesce(helpful_vote, helpful_votes) AS helpful,
+           coalesce(total_votes, helpful_vote, helpful_votes) AS total,
+           coalesce({_Q.clean_rating_sql("rating")}, {_Q.clean_rating_sql("overall")}) AS rating
+    FROM reviews
+)
+SELECT review_id,
+       CASE WHEN total <> 0 THEN helpful::DOUBLE / total END AS helpfulness_ratio,
+       CASE WHEN rating >= 4 THEN 'high' WHEN rating <= 2 THEN 'low' WHEN rating IS NOT NULL THEN 'medium' END
+           AS rating_category
+FROM c
+"""
+
+MATCH_PRODUCTS_SQL = f"""
+WITH {_Q.PRODUCTS_CTE},
+r AS (
+    SELECT {_RID} AS review_id, parent_asin,
+           CASE WHEN parent_asin IS NULL OR parent_asin = '' THEN asin ELSE parent_asin END AS asin_unified
+    FROM reviews
+)
+SELECT r.review_id, r.asin_unified, p.title AS product_title, p.main_category,
+       {_Q.price_sql("p.price")} AS product_price,
+       coalesce({_Q.brand_expr("p.details", "brand")}, {_Q.brand_expr("p.details", "Brand")}) AS brand,
+       p.store,
+       CASE WHEN p.parent_asin IS NULL THEN 'unmatched'
+            WHEN r.parent_asin IS NULL OR r.parent_asin = '' THEN 'asin' ELSE 'parent_asin' END AS match_type
+FROM r LEFT JOIN products p ON r.asin_unified = p.parent_asin
+"""
+
+PRODUCT_DIMENSION_SQL = f"""
+WITH {_Q.PRODUCTS_CTE}
+SELECT parent_asin, meta_rows, title AS product_title, main_category, {_Q.price_sql("price")} AS product_price,
+       coalesce({_Q.brand_expr("details", "brand")}, {_Q.brand_expr("details", "Brand")}) AS brand,
+       store, coalesce(rating_number, rating_count) AS rating_number
+FROM products
+"""

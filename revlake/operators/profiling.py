@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revlake.functions import measures as M
 from revlake.functions import scalars as S
 from revlake.operators.enrich import calendar_features, unified_key
+from revlake.operators import silver_sql as SQ
 from revlake.operators.marts import top_n_per_group
 
 # Sketch size for approximate distinct counts: 2^14 registers keep the
@@ -122,3 +123,50 @@ def top_reviews_per_product(silver_view: DataFrame, n: int = 5) -> DataFrame:
     ]
     ranked = top_n_per_group(silver_view, ["parent_asin"], order, n)
     return ranked.select("parent_asin", "rk", "helpful_vote", "rating", "title", F.col("text").alias("review_text"), "event_ts")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+_RID = SQ.review_id_sql()
+_BLANK = "regexp_full_match(coalesce({c}, ''), '[ \\t\\n\\r\\f\\v]*')"
+
+DUPLICATE_PRODUCT_KEYS_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM product_meta GROUP BY ALL)
+SELECT parent_asin, CAST(sum(copies) AS BIGINT) AS meta_rows, count(*) AS versions
+FROM v GROUP BY parent_asin HAVING sum(copies) > 1
+"""
+
+UNMATCHED_REVIEWS_BY_YEAR_SQL = """
+WITH keys AS (SELECT DISTINCT parent_asin AS k FROM product_meta),
+r AS (
+    SELECT CAST(year(epoch_ms("timestamp")) AS INTEGER) AS review_year, parent_asin,
+           CASE WHEN parent_asin IS NULL OR parent_asin = '' THEN asin ELSE parent_asin END AS asin_unified
+    FROM reviews
+)
+SELECT review_year,
+       CASE WHEN keys.k IS NULL THEN 'unmatched'
+            WHEN parent_asin IS NULL OR parent_asin = '' THEN 'asin' ELSE 'parent_asin' END AS match_type,
+       count(*) AS reviews
+FROM r LEFT JOIN keys ON r.asin_unified = keys.k
+GROUP BY 1, 2
+"""
+
+VERIFIED_VALUES_PROFILE_SQL = f"""
+SELECT verified_purchase, count(*) AS rows, {SQ.verified_flag_sql("verified_purchase")} AS verified_flag
+FROM reviews GROUP BY verified_purchase
+"""
+
+VALIDATE_REVIEWS_SQL = f"""
+WITH r AS (SELECT *, {_RID} AS review_id, coalesce(rating, overall) AS first_rating,
+                  timezone('UTC', landed_at) AS landed_utc FROM reviews)
+SELECT review_id, landed_utc AS landed_at, 'missing_product_key' AS reason FROM r
+WHERE {_BLANK.format(c="parent_asin")} AND {_BLANK.format(c="asin")}
+UNION ALL
+SELECT review_id, landed_utc, 'bad_rating' FROM r
+WHERE first_rating IS NOT NULL AND (isnan(first_rating) OR first_rating < 1 OR first_rating > 5)
+UNION ALL
+SELECT review_id, landed_utc, 'missing_time' FROM r WHERE "timestamp" IS NULL
+UNION ALL
+SELECT review_id, landed_utc, 'time_out_of_range' FROM r
+WHERE "timestamp" < {EARLIEST_REVIEW_MS} OR "timestamp" > epoch_ms(landed_at)
+"""

@@ -76,10 +76,54 @@ BRONZE_TO_SILVER_SQL = SILVER_CTE + "SELECT * FROM silver"
 SILVER_VIEW_SQL = SILVER_CTE + "SELECT * FROM sv"
 
 
+def review_id_sql() -> str:
+    """DuckDB review id: SHA-256 of reviewer, product, epoch and text joined by
+    U+001F, NULL as empty."""
+    return (
+        "sha256(concat_ws(chr(31), coalesce(user_id, ''), coalesce(parent_asin, ''), "
+        "coalesce(CAST(\"timestamp\" AS VARCHAR), ''), coalesce(\"text\", '')))"
+    )
+
+
+def clean_rating_sql(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) AND {c} BETWEEN 1 AND 5 THEN {c} END"
+
+
+def price_sql(c: str) -> str:
+    """DuckDB plain-decimal price after edge white-space trimming."""
+    t = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST({t} AS DOUBLE) END"
+
+
+# The metadata row kept per key, in the same preference order as the Spark
+# job: largest rating count first, then the larger value of each column,
+# known values before unknown ones.
+META_PREFERENCE_ORDER = """rating_number IS NOT NULL DESC, rating_number DESC,
+                        rating_count IS NOT NULL DESC, rating_count DESC,
+                        price IS NOT NULL DESC, price DESC,
+                        title IS NOT NULL DESC, title DESC,
+                        main_category IS NOT NULL DESC, main_category DESC,
+                        store IS NOT NULL DESC, store DESC,
+                        details IS NOT NULL DESC, details DESC,
+                        average_rating IS NOT NULL DESC, average_rating DESC"""
+
+PRODUCTS_CTE = f"""
+products AS (
+    SELECT * FROM (
+        SELECT *, count(*) OVER (PARTITION BY parent_asin) AS meta_rows,
+               row_number() OVER (PARTITION BY parent_asin ORDER BY {META_PREFERENCE_ORDER}) AS rn
+        FROM product_meta
+    ) WHERE rn = 1
+)
+"""
+
+
 def brand_expr(doc: str, key: str) -> str:
-    """DuckDB text of a string or number at ``key`` of a JSON object."""
+    """DuckDB text of a string or number at ``key`` of a JSON object; the JSON
+    functions only ever see valid documents."""
+    valid = f"(CASE WHEN json_valid({doc}) THEN {doc} END)"
     return (
-        f"CASE WHEN json_valid({doc}) AND json_type({doc}) = 'OBJECT' "
-        f"AND json_type({doc}, '$.{key}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER') "
-        f"THEN json_extract_string({doc}, '$.{key}') END"
+        f"CASE WHEN json_type({valid}) = 'OBJECT' "
+        f"AND json_type({valid}, '$.{key}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER') "
+        f"THEN json_extract_string({valid}, '$.{key}') END"
     )

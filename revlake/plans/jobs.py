@@ -456,3 +456,82 @@ def daily_refresh(
     tables = dict(paths)
     tables.update({name: f"{marts_root}/{name}" for name in MT.MART_NAMES})
     return count_report(spark, "table", tables)
+
+
+# Reference SQL (DuckDB) of the job reports and the upsert result.
+
+def _count(name_col: str, name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS {name_col}, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+
+
+def _mart_counts_sql(label: str) -> list[str]:
+    from revlake.operators.silver_sql import SILVER_CTE
+
+    top = SILVER_CTE + "SELECT CAST(sum(least(n, 100)) AS BIGINT) AS n FROM (SELECT count(*) AS n FROM sv GROUP BY review_year)"
+    parts = [
+        _count(label, "year_summary", MT.YEAR_SUMMARY_SQL),
+        _count(label, "brand_year", MT.BRAND_YEAR_SQL),
+        _count(label, "category_year", MT.CATEGORY_YEAR_SQL),
+        _count(label, "month_trend", MT.MONTH_TREND_SQL),
+        _count(label, "price_rating", MT.PRICE_RATING_SQL),
+        _count(label, "product_year", MT.PRODUCT_YEAR_SQL),
+        f"SELECT 'top_reviews' AS {label}, (SELECT n FROM ({top})) AS rows",
+    ]
+    return parts
+
+
+INGEST_BRONZE_SQL = """
+SELECT 'reviews' AS source, count(*) AS rows, CAST(14 AS INTEGER) AS columns FROM reviews
+UNION ALL
+SELECT 'product_meta', count(*), CAST(14 AS INTEGER) FROM product_meta
+"""
+
+BUILD_GOLD_MARTS_SQL = "\nUNION ALL\n".join(_mart_counts_sql("mart"))
+
+PUBLISH_DASHBOARDS_SQL = "\nUNION ALL\n".join(
+    _count("view", f"v_{name}", sql)
+    for name, sql in (
+        ("executive_dashboard", D.EXECUTIVE_DASHBOARD_SQL),
+        ("product_performance_dashboard", D.PRODUCT_PERFORMANCE_DASHBOARD_SQL),
+        ("sentiment_analysis_dashboard", D.SENTIMENT_ANALYSIS_DASHBOARD_SQL),
+        ("sentiment_intensity_dashboard", D.SENTIMENT_INTENSITY_DASHBOARD_SQL),
+        ("time_trends_dashboard", D.TIME_TRENDS_DASHBOARD_SQL),
+        ("historical_recent_dashboard", D.HISTORICAL_RECENT_DASHBOARD_SQL),
+        ("covid_impact_dashboard", D.COVID_IMPACT_DASHBOARD_SQL),
+    )
+)
+
+
+def _daily_refresh_sql() -> str:
+    from revlake.operators.silver_sql import BRONZE_TO_SILVER_SQL
+
+    parts = [
+        "SELECT 'bronze_reviews' AS \"table\", count(*) AS rows FROM reviews",
+        "SELECT 'bronze_product_meta', count(*) FROM product_meta",
+        _count('"table"', "silver", BRONZE_TO_SILVER_SQL),
+        _count('"table"', "gold_fact", BRONZE_TO_SILVER_SQL),
+        *_mart_counts_sql('"table"'),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DAILY_REFRESH_SQL = _daily_refresh_sql()
+
+
+def _upsert_sql() -> str:
+    from revlake.operators.silver_sql import review_id_sql
+
+    others = [c for c in UPSERT_COLUMNS if c not in ("review_id", "landed_at")]
+    quoted = [f'"{c}"' for c in others]
+    order = ", ".join(f"{c} IS NOT NULL DESC, {c} DESC" for c in quoted)
+    cols = ", ".join(f'"{c}"' for c in UPSERT_COLUMNS if c != "landed_at")
+    return f"""
+WITH keyed AS (SELECT {review_id_sql()} AS review_id, * FROM reviews),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY landed_at DESC, {order}) AS rn FROM keyed
+)
+SELECT {cols}, timezone('UTC', landed_at) AS landed_at FROM ranked WHERE rn = 1
+"""
+
+
+UPSERT_REVIEWS_SQL = _upsert_sql()

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.operators import dashboards as D
+from revlake.operators import enrich as E
+from revlake.operators import profiling as PR
 from revlake.operators import insights as IN
 from revlake.operators import marts as MT
 from revlake.operators import silver_sql as SQ
+from revlake.plans import jobs as J
 from revlake.plans import queries as Q
 
 from conftest import duck_over, duck_rows, spark_rows
@@ -39,6 +42,22 @@ CASES = [
     (Q.reviewer_activity, IN.REVIEWER_ACTIVITY_SQL),
     (Q.product_rating_drift, IN.PRODUCT_RATING_DRIFT_SQL),
     (Q.late_landing_profile, IN.LATE_LANDING_PROFILE_SQL),
+    (Q.conform_reviews, E.CONFORM_REVIEWS_SQL),
+    (Q.calendar_features, E.CALENDAR_FEATURES_SQL),
+    (Q.text_features, E.TEXT_FEATURES_SQL),
+    (Q.readability_scores, E.READABILITY_SCORES_SQL),
+    (Q.rating_features, E.RATING_FEATURES_SQL),
+    (Q.match_products, E.MATCH_PRODUCTS_SQL),
+    (Q.product_dimension, E.PRODUCT_DIMENSION_SQL),
+    (Q.duplicate_product_keys, PR.DUPLICATE_PRODUCT_KEYS_SQL),
+    (Q.unmatched_reviews_by_year, PR.UNMATCHED_REVIEWS_BY_YEAR_SQL),
+    (Q.verified_values_profile, PR.VERIFIED_VALUES_PROFILE_SQL),
+    (Q.validate_reviews, PR.VALIDATE_REVIEWS_SQL),
+    (Q.ingest_bronze, J.INGEST_BRONZE_SQL),
+    (Q.build_gold_marts, J.BUILD_GOLD_MARTS_SQL),
+    (Q.publish_dashboards, J.PUBLISH_DASHBOARDS_SQL),
+    (Q.daily_refresh, J.DAILY_REFRESH_SQL),
+    (Q.upsert_reviews, J.UPSERT_REVIEWS_SQL),
 ]
 
 
