@@ -427,9 +427,10 @@ def top_trends(trends_view: DataFrame, n: int = 10) -> DataFrame:
 
 def latest_reviews(gold: DataFrame, n: int = 5) -> DataFrame:
     """Reviews of the latest years, with a 100-character product title."""
+    tie_breaks = ["review_id", "asin_unified", "rating", "final_sentiment", "product_title"]
     return (
         filter_dated(gold)
-        .orderBy(F.col("review_year").desc(), F.col("review_id").asc_nulls_last())
+        .orderBy(F.col("review_year").desc(), *[F.col(c).asc_nulls_last() for c in tie_breaks])
         .limit(n)
         .select(
             "review_id",
@@ -666,3 +667,28 @@ SELECT review_year, review_month, main_category, brand, intensity_category,
 FROM banded
 GROUP BY review_year, review_month, main_category, brand, intensity_category
 """
+
+
+def _top_sql(view_sql: str, columns: list[str], n: int = 10) -> str:
+    rest = ", ".join(f"{c} ASC NULLS LAST" for c in columns if c != "total_reviews")
+    return f"SELECT {', '.join(columns)} FROM ({view_sql}) ORDER BY total_reviews DESC, {rest} LIMIT {n}"
+
+
+TOP_EXECUTIVE_SQL = _top_sql(EXECUTIVE_DASHBOARD_SQL, ["review_year", "main_category", "total_reviews",
+                              "overall_customer_satisfaction", "positive_percentage", "nps_score", "avg_review_quality"])
+TOP_PRODUCTS_SQL = _top_sql(PRODUCT_PERFORMANCE_DASHBOARD_SQL, ["product_title_short", "brand", "price_category",
+                             "total_reviews", "avg_rating", "positive_percentage", "performance_category", "volume_category"])
+TOP_SENTIMENT_SQL = _top_sql(SENTIMENT_ANALYSIS_DASHBOARD_SQL, ["review_year", "main_category", "final_sentiment",
+                              "total_reviews", "avg_ensemble_score", "positive_percentage", "alignment_percentage"])
+TOP_INTENSITY_SQL = _top_sql(SENTIMENT_INTENSITY_DASHBOARD_SQL, ["review_year", "main_category", "intensity_category",
+                              "total_reviews", "avg_ensemble_score", "overall_positive_percentage"])
+TOP_TRENDS_SQL = _top_sql(TIME_TRENDS_DASHBOARD_SQL, ["review_year", "main_category", "total_reviews", "avg_rating",
+                           "positive_percentage", "nps_score"])
+
+LATEST_REVIEWS_SQL = """
+SELECT review_id, asin_unified, rating, review_year, final_sentiment, left(product_title, 100) AS product_title_short
+FROM review_facts WHERE review_year IS NOT NULL
+ORDER BY review_year DESC, review_id ASC NULLS LAST, asin_unified ASC NULLS LAST, rating ASC NULLS LAST,
+         final_sentiment ASC NULLS LAST, product_title ASC NULLS LAST
+LIMIT 5
+"""

@@ -376,3 +376,52 @@ SELECT parent_asin, meta_rows, title AS product_title, main_category, {_Q.price_
        store, coalesce(rating_number, rating_count) AS rating_number
 FROM products
 """
+
+
+def _blank_sql(c: str) -> str:
+    return f"regexp_full_match(coalesce({c}, ''), '[ \\t\\n\\r\\f\\v]*')"
+
+
+_RATING = f"coalesce({_Q.clean_rating_sql('rating')}, {_Q.clean_rating_sql('overall')})"
+_RATING_CATEGORY = (
+    f"CASE WHEN {_RATING} >= 4 THEN 'high' WHEN {_RATING} <= 2 THEN 'low' "
+    f"WHEN {_RATING} IS NOT NULL THEN 'medium' END"
+)
+
+RATING_ALIGNMENT_SQL = "WITH " + SE.SCORED_CTE + f""",
+c AS (SELECT review_id, {_RATING_CATEGORY} AS rating_category, final_sentiment FROM scored)
+SELECT review_id, rating_category, final_sentiment,
+       CASE WHEN rating_category IS NULL OR final_sentiment IS NULL THEN NULL
+            WHEN (rating_category = 'high' AND final_sentiment = 'positive')
+              OR (rating_category = 'low' AND final_sentiment = 'negative')
+              OR (rating_category = 'medium' AND final_sentiment = 'neutral') THEN 'aligned'
+            ELSE 'misaligned' END AS rating_sentiment_alignment
+FROM c
+"""
+
+QUALITY_FEATURES_SQL = "WITH " + SE.SCORED_CTE + f""",
+c AS (
+    SELECT review_id, final_sentiment,
+           NOT {_blank_sql('"text"')} AS body, NOT {_blank_sql('title')} AS headline,
+           {_RATING} IS NOT NULL AS has_rating, "timestamp" IS NOT NULL AS dated,
+           CASE WHEN parent_asin IS NULL OR parent_asin = '' THEN asin ELSE parent_asin END AS asin_unified,
+           {_WORDS} AS words,
+           coalesce(helpful_vote, helpful_votes) AS helpful,
+           coalesce(total_votes, helpful_vote, helpful_votes) AS total,
+           {_Q.verified_flag_sql("verified_purchase")} = 1 AS verified
+    FROM scored
+)
+SELECT review_id,
+       body OR headline AS has_text,
+       body AS has_review_text,
+       has_rating,
+       final_sentiment IS NOT NULL AS has_sentiment,
+       (body OR headline) AND has_rating AS is_complete,
+       (body OR headline) AND has_rating AND final_sentiment IS NOT NULL AND asin_unified IS NOT NULL AS is_complete_record,
+       (CAST(body AS INTEGER) + CAST(headline AS INTEGER) + CAST(has_rating AS INTEGER) + CAST(dated AS INTEGER)) / 4.0::DOUBLE
+           AS review_completeness,
+       0.4::DOUBLE * least(words / 100.0::DOUBLE, 1.0::DOUBLE)
+         + 0.3::DOUBLE * coalesce(CASE WHEN total <> 0 THEN helpful::DOUBLE / total END, 0.0::DOUBLE)
+         + 0.3::DOUBLE * (CASE WHEN verified THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS review_quality_score
+FROM c
+"""

@@ -202,3 +202,16 @@ FROM sv GROUP BY 1, 2, 3
 ROWS_PER_YEAR_SQL = SILVER_CTE + """
 SELECT review_year, count(*) AS rows_per_year FROM silver GROUP BY review_year ORDER BY review_year NULLS FIRST
 """
+
+TOP_REVIEWS_SQL = SILVER_CTE + """
+SELECT year, parent_asin, product_title, rating, helpful_vote, title, review_text, verified_purchase, event_ts,
+       CAST(rk AS INTEGER) AS rk
+FROM (
+    SELECT review_year AS year, parent_asin, product_title, rating, helpful_vote, title, "text" AS review_text,
+           verified_purchase, event_ts,
+           row_number() OVER (PARTITION BY review_year ORDER BY helpful_vote DESC NULLS LAST, rating DESC NULLS LAST,
+               event_ts DESC NULLS LAST, parent_asin ASC NULLS LAST, product_title ASC NULLS LAST,
+               title ASC NULLS LAST, "text" ASC NULLS LAST, verified_purchase ASC NULLS LAST) AS rk
+    FROM sv
+) WHERE rk <= 100
+"""

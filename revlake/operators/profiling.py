@@ -170,3 +170,13 @@ UNION ALL
 SELECT review_id, landed_utc, 'time_out_of_range' FROM r
 WHERE "timestamp" < {EARLIEST_REVIEW_MS} OR "timestamp" > epoch_ms(landed_at)
 """
+
+TOP_REVIEWS_PER_PRODUCT_SQL = SQ.SILVER_CTE + """
+SELECT parent_asin, CAST(rk AS INTEGER) AS rk, helpful_vote, rating, title, review_text, event_ts
+FROM (
+    SELECT parent_asin, helpful_vote, rating, title, "text" AS review_text, event_ts,
+           row_number() OVER (PARTITION BY parent_asin ORDER BY helpful_vote DESC NULLS LAST, rating DESC NULLS LAST,
+               event_ts DESC NULLS LAST, title ASC NULLS LAST, "text" ASC NULLS LAST) AS rk
+    FROM sv
+) WHERE rk <= 5
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revlake.operators import dashboards as D
 from revlake.operators import enrich as E
 from revlake.operators import profiling as PR
+from revlake.operators import sentiment as SE
 from revlake.operators import insights as IN
 from revlake.operators import marts as MT
 from revlake.operators import silver_sql as SQ
@@ -58,6 +59,20 @@ CASES = [
     (Q.publish_dashboards, J.PUBLISH_DASHBOARDS_SQL),
     (Q.daily_refresh, J.DAILY_REFRESH_SQL),
     (Q.upsert_reviews, J.UPSERT_REVIEWS_SQL),
+    (Q.valence_scores, SE.VALENCE_SCORES_SQL),
+    (Q.polarity_scores, SE.POLARITY_SCORES_SQL),
+    (Q.rule_scores, SE.RULE_SCORES_SQL),
+    (Q.ensemble_sentiment, SE.ENSEMBLE_SENTIMENT_SQL),
+    (Q.rating_alignment, E.RATING_ALIGNMENT_SQL),
+    (Q.quality_features, E.QUALITY_FEATURES_SQL),
+    (Q.top_executive, D.TOP_EXECUTIVE_SQL),
+    (Q.top_products, D.TOP_PRODUCTS_SQL),
+    (Q.top_sentiment, D.TOP_SENTIMENT_SQL),
+    (Q.top_intensity, D.TOP_INTENSITY_SQL),
+    (Q.top_trends, D.TOP_TRENDS_SQL),
+    (Q.latest_reviews, D.LATEST_REVIEWS_SQL),
+    (Q.top_reviews, MT.TOP_REVIEWS_SQL),
+    (Q.top_reviews_per_product, PR.TOP_REVIEWS_PER_PRODUCT_SQL),
 ]
 
 
