@@ -535,3 +535,32 @@ SELECT {cols}, timezone('UTC', landed_at) AS landed_at FROM ranked WHERE rn = 1
 
 
 UPSERT_REVIEWS_SQL = _upsert_sql()
+
+def _merge_sql(empty_as_null: bool) -> str:
+    review_cols = ["parent_asin", "asin", "user_id", "rating", "overall", "title", "text", "images",
+                   "helpful_vote", "helpful_votes", "total_votes", "verified_purchase", "timestamp"]
+    meta_cols = [
+        ("main_category", "m.main_category"), ("product_title", "m.title"), ("average_rating", "m.average_rating"),
+        ("rating_number", "m.rating_number"), ("rating_count", "m.rating_count"),
+        ("product_features", "to_json(m.features)"), ("product_description", "to_json(m.description)"),
+        ("product_price", "m.price"), ("product_images", "to_json(m.images)"), ("product_videos", "to_json(m.videos)"),
+        ("product_store", "m.store"), ("product_categories", "to_json(m.categories)"), ("product_details", "m.details"),
+    ]
+    strings = {f.name for f in schemas.MERGED.fields if f.dataType.simpleString() == "string"}
+
+    def out(name: str, expr: str) -> str:
+        if expr.startswith("to_json"):
+            return f"CAST({expr} AS VARCHAR) AS \"{name}\""
+        if empty_as_null and name in strings:
+            return f"NULLIF({expr}, '') AS \"{name}\""
+        return f"{expr} AS \"{name}\""
+
+    cols = [out(c, f'r."{c}"') for c in review_cols]
+    cols.append("timezone('UTC', r.landed_at) AS landed_at")
+    cols += [out(name, expr) for name, expr in meta_cols]
+    return f"SELECT {', '.join(cols)}\nFROM reviews r LEFT JOIN product_meta m ON r.parent_asin = m.parent_asin"
+
+
+MERGE_REVIEWS_METADATA_CSV_SQL = _merge_sql(empty_as_null=False)
+# Read back from CSV, an empty string may return as NULL; every one does.
+LOAD_MERGED_CSV_SQL = _merge_sql(empty_as_null=True)

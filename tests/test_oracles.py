@@ -73,6 +73,8 @@ CASES = [
     (Q.latest_reviews, D.LATEST_REVIEWS_SQL),
     (Q.top_reviews, MT.TOP_REVIEWS_SQL),
     (Q.top_reviews_per_product, PR.TOP_REVIEWS_PER_PRODUCT_SQL),
+    (Q.merge_reviews_metadata_csv, J.MERGE_REVIEWS_METADATA_CSV_SQL),
+    (Q.load_merged_csv, J.LOAD_MERGED_CSV_SQL),
 ]
 
 
