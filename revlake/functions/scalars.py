@@ -122,3 +122,23 @@ def blank(c: Column | str) -> Column:
     """True for NULL or text made only of white space."""
     x = col(c)
     return x.isNull() | x.rlike(f"^{WHITESPACE_CLASS}*$")
+
+
+def row_digest(df_schema, columns: list[str]) -> Column:
+    """SHA-256 of a row's values, equal exactly for equal rows.
+
+    Values are serialised as JSON (NULL fields written out, NaN as ``NaN``)
+    after folding -0.0 into 0.0, so the digest groups rows the way Spark's own
+    grouping does.  Deduplicating on it lets a shuffle carry 32 bytes per row
+    instead of the row's full text.
+    """
+    from pyspark.sql import types as T
+
+    types = {f.name: f.dataType for f in df_schema.fields}
+    values = []
+    for name in columns:
+        c = F.col(name)
+        if isinstance(types[name], (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(types[name])).otherwise(c).alias(name)
+        values.append(c)
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)

@@ -46,15 +46,10 @@ def landed_reviews(spark: SparkSession, landing_path: str, files_per_batch: int
     )
 
 
-def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values as JSON; equal rows give equal digests."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 def distinct_reviews(stream: DataFrame) -> DataFrame:
     """Drop repeat deliveries across micro-batches."""
     return (
-        stream.withColumn("_digest", row_digest(REVIEW_COLUMNS))
+        stream.withColumn("_digest", S.row_digest(stream.schema, REVIEW_COLUMNS))
         .dropDuplicates(["_digest"])
         .drop("_digest", "landed_at")
     )
