@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.functions.scalars import review_id
 from revlake.operators import dashboards as D
 from revlake.operators import enrich as E
+from revlake.operators import insights
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators import sentiment as SE
 from revlake.operators.silver import bronze_to_silver as _bronze_to_silver
 from revlake.operators.silver import silver_view as _silver_view
+from revlake.plans import jobs
 from revlake.session import configure, ensure_parallelism, scratch_dir
 from revlake.sources import readers, tables
 
@@ -170,8 +173,6 @@ def conform_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_id(reviews: DataFrame) -> DataFrame:
-    from revlake.functions.scalars import review_id
-
     return reviews.withColumn("review_id", review_id("user_id", "parent_asin", "timestamp", "text"))
 
 
@@ -288,69 +289,62 @@ def gold_from_raw(spark: SparkSession, root: str, run: E.RunInfo = E.RunInfo())
 # Jobs that write tables, each into a fresh folder under the session's
 # checkpoint folder; they return what they wrote, read back.
 
-def _jobs():
-    from revlake.plans import jobs
-
-    return jobs
-
-
 def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     out = scratch_dir(spark, "bronze")
-    return _jobs().ingest_bronze(spark, tables.table_path(root, "reviews"), tables.table_path(root, "product_meta"), out)
+    return jobs.ingest_bronze(spark, tables.table_path(root, "reviews"), tables.table_path(root, "product_meta"), out)
 
 
 def merge_reviews_metadata_csv(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
-    return _jobs().merge_reviews_metadata_csv(spark, reviews, meta, scratch_dir(spark, "merged-csv"))
+    return jobs.merge_reviews_metadata_csv(spark, reviews, meta, scratch_dir(spark, "merged-csv"))
 
 
 def load_merged_csv(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
     work = scratch_dir(spark, "merged-load")
-    _jobs().merge_reviews_metadata_csv(spark, reviews, meta, f"{work}/csv")
-    return _jobs().load_merged_csv(spark, f"{work}/csv", f"{work}/bronze_merged")
+    jobs.merge_reviews_metadata_csv(spark, reviews, meta, f"{work}/csv")
+    return jobs.load_merged_csv(spark, f"{work}/csv", f"{work}/bronze_merged")
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
-    return _jobs().bronze_to_silver_job(spark, reviews, meta, scratch_dir(spark, "silver"))
+    return jobs.bronze_to_silver_job(spark, reviews, meta, scratch_dir(spark, "silver"))
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
     work = scratch_dir(spark, "gold")
-    silver = _jobs().bronze_to_silver_job(spark, reviews, meta, f"{work}/silver")
-    return _jobs().silver_to_gold_job(spark, silver, meta, _lexicon(spark, root), f"{work}/gold_fact")
+    silver = jobs.bronze_to_silver_job(spark, reviews, meta, f"{work}/silver")
+    return jobs.silver_to_gold_job(spark, silver, meta, _lexicon(spark, root), f"{work}/gold_fact")
 
 
 def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
     work = scratch_dir(spark, "marts")
-    silver = _jobs().bronze_to_silver_job(spark, reviews, meta, f"{work}/silver")
-    return _jobs().build_gold_marts(spark, silver, f"{work}/marts", database="gold")
+    silver = jobs.bronze_to_silver_job(spark, reviews, meta, f"{work}/silver")
+    return jobs.build_gold_marts(spark, silver, f"{work}/marts", database="gold")
 
 
 def publish_dashboards(spark: SparkSession, root: str) -> DataFrame:
-    return _jobs().publish_dashboards(spark, tables.table_path(root, "review_facts"))
+    return jobs.publish_dashboards(spark, tables.table_path(root, "review_facts"))
 
 
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
     work = scratch_dir(spark, "validate")
-    return _jobs().validate_reviews_job(spark, reviews, f"{work}/quarantine", f"{work}/passed")
+    return jobs.validate_reviews_job(spark, reviews, f"{work}/quarantine", f"{work}/passed")
 
 
 def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
     work = scratch_dir(spark, "upsert")
-    return _jobs().upsert_reviews(spark, reviews, f"{work}/current", f"{work}/work")
+    return jobs.upsert_reviews(spark, reviews, f"{work}/current", f"{work}/work")
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
     """Build Silver and the yearly mart from reviews landed before ``cutoff``
     (default: the median landing time), then fold in the rest."""
-    jobs = _jobs()
     reviews, meta = _raw(spark, root)
     if cutoff is None:
         median = reviews.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("m")).first()["m"]
@@ -367,7 +361,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return _jobs().daily_refresh(
+    return jobs.daily_refresh(
         spark,
         tables.table_path(root, "reviews"),
         tables.table_path(root, "product_meta"),
@@ -379,25 +373,17 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 # Further analyses.
 
 def brand_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    from revlake.operators import insights
-
     return insights.brand_category_sentiment(gold(spark, root))
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
-    from revlake.operators import insights
-
     return insights.reviewer_activity(silver_rows(spark, root))
 
 
 def product_rating_drift(spark: SparkSession, root: str) -> DataFrame:
-    from revlake.operators import insights
-
     return insights.product_rating_drift(silver_view(spark, root))
 
 
 def late_landing_profile(spark: SparkSession, root: str) -> DataFrame:
-    from revlake.operators import insights
-
     reviews, _ = _raw(spark, root)
     return insights.late_landing_profile(reviews)
