@@ -124,21 +124,24 @@ def blank(c: Column | str) -> Column:
     return x.isNull() | x.rlike(f"^{WHITESPACE_CLASS}*$")
 
 
-def row_digest(df_schema, columns: list[str]) -> Column:
-    """SHA-256 of a row's values, equal exactly for equal rows.
-
-    Values are serialised as JSON (NULL fields written out, NaN as ``NaN``)
-    after folding -0.0 into 0.0, so the digest groups rows the way Spark's own
-    grouping does.  Deduplicating on it lets a shuffle carry 32 bytes per row
-    instead of the row's full text.
+def row_key(df_schema, columns: list[str]) -> dict[str, Column]:
+    """A 128-bit key of a row's values: two 64-bit hashes with different
+    seeds, as columns ``_k1`` and ``_k2``.
+
+    Each value is hashed with its NULL marker, so (NULL, 'x') and ('x', NULL)
+    differ, and -0.0 is folded into 0.0 as Spark's grouping does.  Equal rows
+    share a key; two different rows collide with probability about 2^-128,
+    negligible even for 10^11 rows.  Grouping on the key instead of on the
+    values lets a shuffle carry 16 bytes per row in place of its text, and
+    lets Catalyst drop every column the query never reads.
     """
     from pyspark.sql import types as T
 
     types = {f.name: f.dataType for f in df_schema.fields}
-    values = []
+    parts: list[Column] = []
     for name in columns:
         c = F.col(name)
         if isinstance(types[name], (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0).cast(types[name])).otherwise(c).alias(name)
-        values.append(c)
-    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+            c = F.when(c == 0, F.lit(0.0).cast(types[name])).otherwise(c)
+        parts += [F.col(name).isNull(), c]
+    return {"_k1": F.xxhash64(*parts), "_k2": F.xxhash64(F.lit("second seed"), *parts)}

@@ -84,13 +84,13 @@ def merge_reviews(reviews: DataFrame, meta: DataFrame, key: str = "parent_asin")
 def drop_repeat_reviews(reviews: DataFrame) -> DataFrame:
     """One row per distinct review, ``landed_at`` ignored.
 
-    Rows are grouped by a digest of all their values, so Catalyst can drop
-    every column the caller never reads before the shuffle: a yearly count
-    moves digests and a few numbers, not review texts.
+    Rows are grouped by a 128-bit key of all their values (``row_key``), so
+    Catalyst can drop every column the caller never reads before the
+    shuffle: a yearly count moves keys and a few numbers, not review texts.
     """
     columns = [c for c in reviews.columns if c != "landed_at"]
-    keyed = reviews.withColumn("_digest", S.row_digest(reviews.schema, columns))
-    return keyed.dropDuplicates(["_digest"]).select(*columns)
+    keyed = reviews.withColumns(S.row_key(reviews.schema, columns))
+    return keyed.dropDuplicates(["_k1", "_k2"]).select(*columns)
 
 
 def bronze_to_silver(reviews: DataFrame, meta: DataFrame) -> DataFrame:

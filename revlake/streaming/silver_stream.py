@@ -2,8 +2,8 @@
 
 Both jobs read a landing folder of review files with the raw review schema,
 oldest files first.  A review delivered again (equal in every column but
-``landed_at``) is dropped across micro-batches by a SHA-256 digest of its
-columns, so the deduplication state holds 32 bytes per distinct review
+``landed_at``) is dropped across micro-batches by a 128-bit key of its
+columns, so the deduplication state holds 16 bytes per distinct review
 rather than its text.  No watermark is set: reviews may land years after
 they were written and must still count.  Progress and state live in the
 checkpoint folder, so a restart resumes without losing or repeating rows.
@@ -49,9 +49,9 @@ def landed_reviews(spark: SparkSession, landing_path: str, files_per_batch: int
 def distinct_reviews(stream: DataFrame) -> DataFrame:
     """Drop repeat deliveries across micro-batches."""
     return (
-        stream.withColumn("_digest", S.row_digest(stream.schema, REVIEW_COLUMNS))
-        .dropDuplicates(["_digest"])
-        .drop("_digest", "landed_at")
+        stream.withColumns(S.row_key(stream.schema, REVIEW_COLUMNS))
+        .dropDuplicates(["_k1", "_k2"])
+        .drop("_k1", "_k2", "landed_at")
     )
 
 
