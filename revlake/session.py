@@ -30,7 +30,11 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -77,7 +81,12 @@ def ensure_parallelism(df, minimum: int | None = None):
     (one Parquet row group is one task) is spread round-robin.
     """
     spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = minimum or spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)

@@ -215,3 +215,17 @@ def test_approximate_counts_are_close_and_exact_when_small(spark, data_root):
         assert approx[year][0] == n
         est = approx[year][1]
         assert est == u if u < 100 else abs(est - u) <= 0.05 * u
+
+
+def test_approximate_products_per_month(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    fact = Q.gold(spark, root).where(F.col("review_year").isNotNull())
+    truth = {(r.review_year, r.review_month): (r.n, r.u) for r in fact.groupBy("review_year", "review_month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("asin_unified").alias("u")).collect()}
+    approx = {(r.review_year, r.review_month): (r.total_reviews, r.unique_products)
+              for r in Q.approx_unique_products_by_month(spark, root).collect()}
+    assert set(approx) == set(truth)
+    for key, (n, u) in truth.items():
+        assert approx[key][0] == n
+        est = approx[key][1]
+        assert est == u if u < 100 else abs(est - u) <= 0.05 * u
