@@ -86,8 +86,12 @@ def unmatched_reviews_by_year(reviews: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def approx_distinct(c: str):
-    """Mergeable sketch estimate of the distinct non-NULL values of ``c``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K))
+    """Mergeable sketch estimate of the distinct non-NULL values of ``c``.
+
+    The sketch ignores empty strings, so every value gets the same one-letter
+    prefix first: distinct values stay distinct and the empty string counts.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), HLL_LG_K))
 
 
 def approx_unique_products_by_month(gold: DataFrame) -> DataFrame:
