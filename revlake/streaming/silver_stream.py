@@ -123,13 +123,17 @@ def stream_year_summary(
 ) -> DataFrame:
     """Keep the yearly summary current as reviews land; returns the summary.
 
-    Aggregate state per year lives in the checkpoint; each micro-batch
-    rewrites the (small) summary table with the complete current result.
+    Aggregate state per year lives in the checkpoint.  Each micro-batch writes
+    the complete current summary (a few rows) under ``epoch=<batch id>``; a
+    replayed batch rewrites its own epoch, and an unfinished write leaves only
+    hidden temporary files, so readers of the latest epoch never see a partial
+    summary.
     """
     _prepare(spark)
+    root = summary_path.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(summary_path)
+        batch.write.mode("overwrite").parquet(f"{root}/epoch={batch_id}")
 
     query = (
         year_summary_state(clean_stream(landed_reviews(spark, landing_path), meta))
@@ -140,6 +144,13 @@ def stream_year_summary(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(summary_path).select(
+    return latest_summary(spark, root)
+
+
+def latest_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The summary of the latest completed micro-batch."""
+    epochs = spark.read.parquet(summary_path)
+    latest = epochs.agg(F.max("epoch")).first()[0]
+    return epochs.where(F.col("epoch") == F.lit(latest)).select(
         "year", "reviews_cnt", "avg_rating", "positive_pct", "negative_pct", "pct_verified"
     )
