@@ -247,10 +247,10 @@ UPSERT_COLUMNS = (
 )
 
 
-def _keyed(deliveries: DataFrame) -> DataFrame:
+def _keyed(deliveries: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     rid = S.review_id("user_id", "parent_asin", "timestamp", "text")
     keyed = deliveries.withColumn("review_id", rid).select(*UPSERT_COLUMNS)
-    return keyed.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(UPSERT_BUCKETS)).cast("int"))
+    return keyed.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int"))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -262,16 +262,16 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select(*[F.col("_r")[c].alias(c) for c in rows.columns])
 
 
-def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str) -> None:
+def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Merge one delivery batch into the current table, keyed by review_id.
 
     The table is partitioned by a hash bucket of review_id, and only the
     buckets the batch touches are read, merged and rewritten (dynamic
     partition overwrite).  The merged buckets are staged first, since a
     table cannot be overwritten while it is read.  Reapplying a batch
-    changes nothing.
+    changes nothing.  ``buckets`` must stay the same for the life of a table.
     """
-    keyed = _keyed(batch)
+    keyed = _keyed(batch, buckets)
     touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return
@@ -308,11 +308,14 @@ def landed_batches(deliveries: DataFrame, batches: int = 4) -> list[DataFrame]:
     return out
 
 
-def upsert_reviews(spark: SparkSession, deliveries: DataFrame, table_path: str, work_path: str, batches: int = 4) -> DataFrame:
+def upsert_reviews(
+    spark: SparkSession, deliveries: DataFrame, table_path: str, work_path: str, batches: int = 4,
+    buckets: int = UPSERT_BUCKETS,
+) -> DataFrame:
     """Apply deliveries in landing order, batch by batch; return the table."""
     configure(spark)
     for i, batch in enumerate(landed_batches(deliveries, batches)):
-        upsert_batch(spark, table_path, batch, f"{work_path.rstrip('/')}/staging-{i}")
+        upsert_batch(spark, table_path, batch, f"{work_path.rstrip('/')}/staging-{i}", buckets)
     return spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
 
 
