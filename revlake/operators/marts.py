@@ -47,8 +47,32 @@ def year_summary(silver_view: DataFrame) -> DataFrame:
 
 
 def brand_year(silver_view: DataFrame) -> DataFrame:
+    """Core measures per year and brand from the product details JSON.
+
+    Brand depends only on the details text, so rows are first summed per
+    (year, details), and the JSON is parsed once per distinct group instead
+    of once per review; the partial sums then combine per brand.
+    """
+    per_doc = silver_view.groupBy(F.col("review_year").alias("year"), "product_details").agg(
+        M.rows().alias("_n"),
+        F.sum("rating").alias("_rating_sum"),
+        F.count("rating").alias("_rating_n"),
+        F.sum("verified_flag").alias("_verified"),
+    )
     brand = F.coalesce(S.json_scalar("product_details", "brand"), F.lit("Unknown"))
-    return silver_view.groupBy(F.col("review_year").alias("year"), brand.alias("brand")).agg(*_core())
+    agg = per_doc.groupBy("year", brand.alias("brand")).agg(
+        F.sum("_n").alias("reviews_cnt"),
+        F.sum("_rating_sum").alias("_rs"),
+        F.sum("_rating_n").alias("_rn"),
+        F.sum("_verified").alias("_v"),
+    )
+    return agg.select(
+        "year",
+        "brand",
+        "reviews_cnt",
+        F.when(F.col("_rn") > 0, F.col("_rs") / F.col("_rn")).alias("avg_rating"),
+        (F.col("_v") / F.col("reviews_cnt")).alias("pct_verified"),
+    )
 
 
 def category_year(silver_view: DataFrame) -> DataFrame:
