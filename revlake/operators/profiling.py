@@ -72,17 +72,25 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def unmatched_reviews_by_year(reviews: DataFrame, meta: DataFrame) -> DataFrame:
-    """Reviews per year and match type, to watch reviews without a product."""
+    """Reviews per year and match type, to watch reviews without a product.
+
+    Reviews are counted per (year, unified key, key source) first, so the
+    join to the product keys sees one row per product and year, not one per
+    review, and a hot product collapses to a handful of rows.
+    """
     keys = meta.select(F.col("parent_asin").alias("_product_key")).distinct().withColumn("_matched", F.lit(True))
-    staged = calendar_features(reviews.select("parent_asin", "asin", "timestamp")).withColumn("asin_unified", unified_key())
-    joined = staged.join(keys, staged["asin_unified"] == keys["_product_key"], "left")
     p = F.col("parent_asin")
+    staged = calendar_features(reviews.select("parent_asin", "asin", "timestamp")).select(
+        "review_year",
+        unified_key().alias("asin_unified"),
+        (p.isNotNull() & (p != F.lit(""))).alias("_from_parent"),
+    )
+    counted = staged.groupBy("review_year", "asin_unified", "_from_parent").agg(M.rows().alias("_n"))
+    joined = counted.join(keys, counted["asin_unified"] == keys["_product_key"], "left")
     match_type = (
-        F.when(F.col("_matched").isNull(), "unmatched")
-        .when(p.isNotNull() & (p != F.lit("")), "parent_asin")
-        .otherwise("asin")
+        F.when(F.col("_matched").isNull(), "unmatched").when(F.col("_from_parent"), "parent_asin").otherwise("asin")
     )
-    return joined.groupBy("review_year", match_type.alias("match_type")).agg(M.rows().alias("reviews"))
+    return joined.groupBy("review_year", match_type.alias("match_type")).agg(F.sum("_n").alias("reviews"))
 
 
 def approx_distinct(c: str):
