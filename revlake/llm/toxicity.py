@@ -26,7 +26,7 @@ TERMS = 5_000
 # Lengths of word beginnings that may become terms, for languages that inflect.
 STEMS = range(4, 9)
 # Abusive documents that must hold a term, and their least share of all that do.
-SUPPORT, PRECISION = 8, 0.95
+SUPPORT, PRECISION = 4, 0.95
 # Letters of a term from which on one edit, and two, still match.
 ONE_EDIT, TWO_EDITS = 5, 10
 # Words before and after a term that tell quotation from abuse.
