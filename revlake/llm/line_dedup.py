@@ -52,30 +52,30 @@ def line_sets(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
     rarity = _rarity(docs)
     empty = F.xxhash64(F.lit(""))
     hashes = F.array_remove(F.array_distinct(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))), empty)
-    # Rarity above, the rest of the hash below: sorting puts rare words first.
+    # Rarity above, 16 more bits of the hash below: sorting puts rare words
+    # first.  Two words that share a code only cost a needless comparison.
     ordered = F.sort_array(
         F.transform(
-            hashes,
-            lambda h: F.shiftleft(F.get(rarity, _bucket(h)).cast("long"), 63 - RARITY_BITS).bitwiseOR(
-                F.shiftrightunsigned(h, RARITY_BITS + 1)
-            ),
+            "hashes",
+            lambda h: (F.get(rarity, _bucket(h)).cast("long") * 2**16 + _bucket(F.shiftrightunsigned(h, 32)) - 2**31).cast("int"),
         )
     )
     one = F.lit(1).cast("long")
     parity = F.aggregate(
-        "words",
+        "hashes",
         F.lit(0).cast("long"),
         lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))),
     )
+    size = F.size("hashes")
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select("doc_id", "place", ordered.alias("words"))
-        .withColumn("size", F.size("words"))
-        .where(F.col("size") >= min_words)
+        .select("doc_id", "place", F.sort_array(hashes).alias("hashes"))
+        .where(size >= min_words)
+        .select("doc_id", "place", "hashes", size.alias("size"), ordered.alias("words"))
         .select(
             "doc_id", "place", "size",
-            F.xxhash64("words").alias("key"),
-            F.xxhash64(F.lit(1), "words").alias("key2"),
+            F.xxhash64("hashes").alias("key"),
+            F.xxhash64(F.lit(1), "hashes").alias("key2"),
             F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + 1).cast("int")).alias("rarest"),
             parity.alias("parity"),
         )
@@ -85,6 +85,8 @@ def line_sets(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
 def _candidates(firsts: DataFrame, similarity: float) -> DataFrame:
     """Pairs of an earlier and a later line that share a rare word and pass the filters."""
     words = firsts.select("at", "size", "parity", F.posexplode("rarest").alias("rank", "word"))
+    # Dealt by word once, for both sides of the join.
+    words = words.repartition("word")
     early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("at", "size", "parity", "rank")])
     both = F.col("size") + F.col("e_size")
     overlap = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
@@ -99,28 +101,26 @@ def _candidates(firsts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Later lines of the pairs whose words really are that similar."""
+def _words_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct words of each line in the pairs."""
     lines = pairs.select(F.explode(F.array("at", "e_at")).alias("at"))
     places = lines.groupBy("at.doc_id").agg(F.collect_set("at.place").alias("places"))
-    sets = (
-        docs.select("doc_id", "text")
-        .join(places, "doc_id")
+    return (
+        docs.join(places, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
         .select(
             F.struct("doc_id", "place").alias("at"),
             F.array_remove(F.array_distinct(_words(F.get("lines", "place"))), "").alias("words"),
         )
     )
+
+
+def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Later lines of the pairs whose words really are that similar."""
     shared = F.size(F.array_intersect("words", "e_words"))
     union = F.size("words") + F.size("e_words") - shared
-    return (
-        pairs.join(sets, "at")
-        .join(sets.select(F.col("at").alias("e_at"), F.col("words").alias("e_words")), "e_at")
-        .where(shared >= similarity * union - 1e-9)
-        .select("at.doc_id", "at.place")
-        .distinct()
-    )
+    early = words.select(F.col("at").alias("e_at"), F.col("words").alias("e_words"))
+    return pairs.join(words, "at").join(early, "e_at").where(shared >= similarity * union - 1e-9).select("at").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -137,10 +137,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     firsts = lines.groupBy("key", "key2", "size", "parity").agg(
         F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest")
     )
-    firsts = stored(firsts.drop("key", "key2"), "first-lines")
-    near = _verified(docs, stored(_candidates(firsts, similarity), "line-pairs"), similarity)
-    exact = lines.select("doc_id", "place").join(firsts.select("at.doc_id", "at.place"), ["doc_id", "place"], "left_anti")
-    return exact.unionByName(near)
+    pairs = stored(_candidates(firsts, similarity), "line-pairs")
+    words = stored(_words_of(docs, pairs), "line-words")
+    # Most lines are settled by their earliest partner; only the others meet the rest.
+    settled = stored(_similar(pairs.groupBy("at").agg(F.min("e_at").alias("e_at")), words, similarity), "near-lines")
+    near = settled.unionByName(_similar(pairs.join(settled, "at", "left_anti"), words, similarity))
+    first = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    exact = lines.select("doc_id", "place").join(first.select("at.doc_id", "at.place"), ["doc_id", "place"], "left_anti")
+    return exact.unionByName(near.select("at.doc_id", "at.place"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
