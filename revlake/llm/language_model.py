@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from revlake.llm.storage import stored
 
 # Restaurants below the parent; 0 is that of a document's first words.
-CONTEXTS = 64
+CONTEXTS = 32
 BURN_IN, SWEEPS = 1, 4
 STRENGTH = 1.0
 # Tokens of a block of documents, which is scored in one task.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 5_000_000
 # Up to this many customers a word's tables are drawn from the exact
 # distribution, above it from its normal limit.
 EXACT = 64
@@ -64,7 +64,7 @@ def _encoded(docs: DataFrame, train: Column) -> DataFrame:
                 words = (text.as_py() or b"").lower().split()
                 for word in set(words):
                     places.setdefault(word, len(places))
-                tokens.append(np.fromiter([*map(places.__getitem__, words), 0], np.uint32, len(words) + 1).tobytes())
+                tokens.append(np.fromiter([*map(places.__getitem__, words), 0], np.int32, len(words) + 1).tobytes())
                 ids.append(doc_id)
                 kinds.append(bool(kind))
                 sizes.append(len(words) + 1)
@@ -90,19 +90,19 @@ class Block:
 
     @classmethod
     def of(cls, words, tokens, sizes, train) -> Block:
-        doc = np.repeat(np.arange(len(sizes)), sizes)
-        return cls(np.asarray(words, np.int64), np.frombuffer(tokens, np.uint32).astype(np.int64), doc, np.asarray(train, bool)[doc])
+        doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return cls(np.asarray(words, np.int64), np.frombuffer(tokens, np.int32), doc, np.asarray(train, bool)[doc])
 
     def contexts(self, frequent: np.ndarray) -> np.ndarray:
         """The restaurant of each token: 1 + the place in ``frequent`` of the
         nearest such word before it in its document, or 0."""
         order = np.argsort(frequent)
         at = np.minimum(np.searchsorted(frequent, self.words, sorter=order), len(frequent) - 1)
-        named = np.where(frequent[order[at]] == self.words, order[at] + 1, 0)[self.tokens]
-        latest = np.maximum.accumulate(np.where(named > 0, np.arange(len(named)), -1))
-        before = np.concatenate([[-1], latest[:-1]])
-        start = np.searchsorted(self.doc, self.doc)
-        return np.where(before >= start, named[before], 0)
+        named = np.where(frequent[order[at]] == self.words, order[at] + 1, 0).astype(np.int32)[self.tokens]
+        places = np.arange(len(named), dtype=np.int32)
+        before = np.maximum.accumulate(np.where(named > 0, places, -1))
+        before = np.concatenate([np.full(1, -1, np.int32), before[:-1]])
+        return np.where((before >= 0) & (self.doc[before] == self.doc), named[before], 0)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -1,7 +1,7 @@
 """Fast token ids of whole texts from the vocabulary files of public tokenizers.
 
-Both kinds of tokenizer used here split a text at white space before they
-merge letters, so the ids of a text are the ids of its pieces in order.  A
+Both kinds of tokenizer used here split a text at white space and between
+letters and punctuation before they merge letters, so the ids of a text are the ids of its pieces in order.  A
 piece is encoded by the tokenizers library once and looked up afterwards;
 natural text repeats most of its words.
 """
@@ -16,8 +16,10 @@ import numpy as np
 
 # White space by its Unicode property, which the tokenizers split at too.
 SPACE = r"\t-\r \x85\xa0  -     　"
-# A word with the space before it; white space before such a space; the rest.
-PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# A word with the space before it, where ASCII punctuation follows (not with a
+# capital I with dot, whose lower case ends in a mark of its own); whatever
+# else stands between white space; white space before such a space; the rest.
+PIECES = re.compile(rf" ?[^\W_İ]++(?=[!-/:-@\[-`{{-~])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Pieces remembered at a time, about 200 MB; then the memory starts afresh.
 REMEMBERED = 1_000_000
 
