@@ -12,11 +12,6 @@ def rows() -> Column:
     return F.count(F.lit(1))
 
 
-def group_count(df, keys: list):
-    """Rows per group; a NULL key is a group of its own."""
-    return df.groupBy(*keys).agg(rows().alias("n"))
-
-
 def distinct_count(c: Column | str) -> Column:
     """Exact number of distinct non-NULL values."""
     return F.count_distinct(col(c))

@@ -13,7 +13,10 @@ VERIFIED_WORDS = ("true", "t", "yes", "y", "1")
 WHITESPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+
+# First and last epoch millisecond of the years 1 to 9999.
+EPOCH_MILLIS = (-62135596800000, 253402300799999)
 
 UNIT_SEPARATOR = "\u001f"
 
@@ -28,7 +31,7 @@ def normalize_token(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
-    return col(c).rlike("^[+-]?[0-9]+$")
+    return col(c).rlike("^[+-]?[0-9]+\\z")
 
 
 def is_verified(c: Column | str) -> Column:
@@ -38,7 +41,7 @@ def is_verified(c: Column | str) -> Column:
     other than zero (``2`` and ``-1`` count, ``0`` and ``1.0`` do not).
     """
     token = normalize_token(c)
-    nonzero_integer = is_integer_text(token) & ~token.rlike("^[+-]?0+$")
+    nonzero_integer = is_integer_text(token) & ~token.rlike("^[+-]?0+\\z")
     return F.coalesce(token.isin(*VERIFIED_WORDS) | nonzero_integer, F.lit(False))
 
 
@@ -49,7 +52,7 @@ def verified_flag(c: Column | str) -> Column:
 
 def strip_edges(c: Column | str) -> Column:
     """Remove edge white space (any of the white-space characters)."""
-    return F.regexp_replace(col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
 
 
 def parse_price(c: Column | str) -> Column:
@@ -59,7 +62,7 @@ def parse_price(c: Column | str) -> Column:
     separators) is NULL.
     """
     text = strip_edges(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def clean_rating(c: Column | str) -> Column:
@@ -70,9 +73,11 @@ def clean_rating(c: Column | str) -> Column:
 
 def epoch_millis_to_ntz(c: Column | str) -> Column:
     """Epoch milliseconds as a UTC date-time without zone, independent of the
-    session time zone."""
+    session time zone.  NULL outside the years 1 to 9999, where a timestamp in
+    a finer unit ends up."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", col(c), epoch)
+    known = F.when(col(c).between(*EPOCH_MILLIS), col(c))
+    return F.timestamp_add("MILLISECOND", known, epoch)
 
 
 def floor_div(c: Column | str, divisor: int) -> Column:
@@ -121,7 +126,7 @@ def left_chars(c: Column | str, n: int) -> Column:
 def blank(c: Column | str) -> Column:
     """True for NULL or text made only of white space."""
     x = col(c)
-    return x.isNull() | x.rlike(f"^{WHITESPACE_CLASS}*$")
+    return x.isNull() | x.rlike(f"^{WHITESPACE_CLASS}*\\z")
 
 
 def row_key(df_schema, columns: list[str]) -> dict[str, Column]:

@@ -21,7 +21,6 @@ from revlake.functions import text as TX
 from revlake.operators import sentiment as SE
 from revlake.operators import silver_sql as _Q
 from revlake.operators.silver import one_row_per_key
-from revlake.session import ensure_parallelism
 from revlake.sources import schemas
 
 
@@ -257,7 +256,8 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
             dtype = schemas.RAW_REVIEWS[name].dataType
             base = base.withColumn(name, F.lit(None).cast(dtype))
     enriched = (
-        ensure_parallelism(base)
+        # Join while rows are narrow; everything after is computed row by row.
+        base.transform(lambda d: match_products(d, product_dimension(meta)))
         .transform(conform_reviews)
         .transform(calendar_features)
         .transform(text_features)
@@ -265,7 +265,6 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
         .transform(rating_features)
         .transform(lambda d: sentiment_features(d, lexicon))
         .transform(rating_alignment)
-        .transform(lambda d: match_products(d, product_dimension(meta)))
         .transform(quality_features)
         .transform(lambda d: stamp_lineage(d, run))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlake.functions import buckets as B
 from revlake.functions import measures as M
 from revlake.functions import scalars as S
 from revlake.operators.silver import filter_dated
@@ -44,6 +45,64 @@ def brand_category_sentiment(gold: DataFrame) -> DataFrame:
     )
 
 
+def price_band_sentiment(gold: DataFrame) -> DataFrame:
+    """Volume, label shares and mean ensemble score per year and price band of dated reviews."""
+    price = F.nanvl("product_price", F.lit(None).cast("double"))
+    agg = filter_dated(gold).groupBy("review_year", B.price_band(price).alias("price_band")).agg(
+        M.rows().alias("total_reviews"),
+        M.count_where(_label("positive")).alias("_positive"),
+        M.count_where(_label("negative")).alias("_negative"),
+        F.avg("ensemble_score").alias("avg_ensemble_score"),
+    )
+    return agg.select(
+        "review_year", "price_band", "total_reviews",
+        M.percentage("_positive", "total_reviews").alias("positive_percentage"),
+        M.percentage("_negative", "total_reviews").alias("negative_percentage"),
+        "avg_ensemble_score",
+    )
+
+
+def verified_gap_by_category(gold: DataFrame) -> DataFrame:
+    """Mean rating of verified and unverified reviews per main category and year, and the gap."""
+    verified, rating = F.col("is_verified"), F.col("rating")
+    agg = filter_dated(gold).groupBy("main_category", "review_year").agg(
+        M.count_where(verified).alias("verified_reviews"),
+        M.count_where(~verified).alias("unverified_reviews"),
+        F.avg(F.when(verified, rating)).alias("verified_avg_rating"),
+        F.avg(F.when(~verified, rating)).alias("unverified_avg_rating"),
+    )
+    return agg.withColumn("rating_gap", F.col("verified_avg_rating") - F.col("unverified_avg_rating"))
+
+
+VOTE_COLUMNS = ("helpful_vote", "helpful_votes", "total_votes")
+
+
+def repeat_delivery_profile(reviews: DataFrame) -> DataFrame:
+    """Landed rows per month, split into new reviews, exact repeats and
+    re-deliveries of a known review with changed votes.
+
+    Both levels are aggregations on 128-bit row keys: the first landing of each
+    version, then the first version of each review.  A review that lands very
+    often is reduced in every task before the shuffle.
+    """
+    version = [c for c in reviews.columns if c != "landed_at"]
+    review = [c for c in version if c not in VOTE_COLUMNS]
+    keys = S.row_key(reviews.schema, version) | {
+        f"_r{k}": key for k, key in enumerate(S.row_key(reviews.schema, review).values())
+    }
+    month = [F.year("landed_at").alias("landed_year"), F.month("landed_at").alias("landed_month")]
+    landed = reviews.groupBy(*month).agg(M.rows().alias("landed_rows"))
+    versions = reviews.withColumns(keys).groupBy("_k1", "_k2", "_r0", "_r1").agg(F.min("landed_at").alias("landed_at"))
+    first = versions.groupBy(*month).agg(M.rows().alias("_versions"))
+    new = versions.groupBy("_r0", "_r1").agg(F.min("landed_at").alias("landed_at")).groupBy(*month).agg(M.rows().alias("_new"))
+    by = ["landed_year", "landed_month"]
+    versions_in, new_in = F.coalesce("_versions", F.lit(0)), F.coalesce("_new", F.lit(0))
+    return landed.join(first, by, "left").join(new, by, "left").select(
+        *by, "landed_rows", new_in.alias("new_reviews"), (F.col("landed_rows") - versions_in).alias("exact_repeats"),
+        (versions_in - new_in).alias("vote_redeliveries"),
+    )
+
+
 def reviewer_activity(silver: DataFrame) -> DataFrame:
     """Per reviewer: review count, distinct products, first and last review
     year, mean rating and verified share, over Silver rows.  Reviews without a

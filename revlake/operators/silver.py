@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions import scalars as S
 from revlake.sources import schemas
+from revlake.sources.readers import conform
 
 # Scalar metadata columns that decide which of a key's rows is kept, in order
 # of preference: the largest rating count first (re-scrapes only see counts
@@ -81,8 +82,11 @@ def merge_reviews(reviews: DataFrame, meta: DataFrame, key: str = "parent_asin")
     return reviews.join(prefix_metadata(meta), key, "left")
 
 
+ROW_KEY = ("_k1", "_k2")
+
+
 def drop_repeat_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per distinct review, ``landed_at`` ignored.
+    """One row per distinct review, ``landed_at`` ignored, with its ``ROW_KEY``.
 
     Rows are grouped by a 128-bit key of all their values (``row_key``), so
     Catalyst can drop every column the caller never reads before the
@@ -90,12 +94,22 @@ def drop_repeat_reviews(reviews: DataFrame) -> DataFrame:
     """
     columns = [c for c in reviews.columns if c != "landed_at"]
     keyed = reviews.withColumns(S.row_key(reviews.schema, columns))
-    return keyed.dropDuplicates(["_k1", "_k2"]).select(*columns)
+    return keyed.dropDuplicates(list(ROW_KEY)).select(*columns, *ROW_KEY)
+
+
+def bronze_to_silver(reviews: DataFrame, meta: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """Silver rows from Bronze reviews and metadata, in Silver column order.
+
+    With ``whole_rows`` repeats are found on the values themselves, which is
+    faster where all columns are written anyway.
+    """
+    if whole_rows:
+        return clean_reviews(reviews.drop("landed_at").distinct(), meta)
+    return clean_reviews(drop_repeat_reviews(reviews), meta)
 
 
-def bronze_to_silver(reviews: DataFrame, meta: DataFrame) -> DataFrame:
-    """Silver rows from Bronze reviews and metadata, in Silver column order."""
-    distinct_reviews = drop_repeat_reviews(reviews)
+def clean_reviews(distinct_reviews: DataFrame, meta: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed Silver rows of distinct reviews, with the columns ``keep`` behind them."""
     products = one_row_per_key(
         meta,
         "parent_asin",
@@ -124,24 +138,10 @@ def bronze_to_silver(reviews: DataFrame, meta: DataFrame) -> DataFrame:
         "asin",
         "total_votes",
         "timestamp",
+        *keep,
     )
 
 
-def conform_silver(df: DataFrame) -> DataFrame:
-    """Silver columns in declared order and types; absent columns are NULL.
-
-    Files may hold only one spelling of each synonym pair, so a missing column
-    reads as NULL instead of failing.
-    """
-    cols = []
-    for field in schemas.SILVER.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
 # Columns that files may spell two ways: (kept name, legacy name).
 SYNONYMS = (("rating", "overall"), ("helpful_vote", "helpful_votes"), ("rating_number", "rating_count"))
 
@@ -153,8 +153,11 @@ def coalesce_synonyms(df: DataFrame) -> DataFrame:
 
 
 def silver_view(silver: DataFrame) -> DataFrame:
-    """The typed Silver view: synonyms merged and a 0/1 verified flag."""
-    return coalesce_synonyms(silver).select(
+    """The typed Silver view: synonyms merged and a 0/1 verified flag.
+
+    Files may hold only one spelling of a synonym pair; absent columns are NULL.
+    """
+    return coalesce_synonyms(conform(silver, schemas.SILVER)).select(
         "review_year",
         "event_ts",
         "rating",

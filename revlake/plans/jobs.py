@@ -7,24 +7,27 @@ did not create in the same run.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-import os
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from revlake.functions import scalars as S
 from revlake.operators import dashboards as D
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators.enrich import RunInfo, gold_fact
-from revlake.operators.silver import bronze_to_silver, merge_reviews, silver_view
-from revlake.session import configure, local_path
+from revlake.operators.silver import ROW_KEY, bronze_to_silver, clean_reviews, drop_repeat_reviews, merge_reviews, silver_view
+from revlake.session import configure
 from revlake.sources import readers, schemas, sinks
+from revlake.sources.versions import RunLease, current_folders, publish_folders
 
 log = logging.getLogger("revlake")
 
@@ -109,16 +112,17 @@ def table_shape(df: DataFrame) -> tuple[int, int]:
 def merge_reviews_metadata_csv(spark: SparkSession, reviews: DataFrame, meta: DataFrame, csv_path: str) -> DataFrame:
     """Join every review to its metadata rows and export the merge as CSV.
 
-    Logs the shape of both inputs and of the merge; fails before writing when
-    either input lacks ``parent_asin``.  Returns the merged rows as written,
-    with list and struct columns as JSON text.
+    Logs the shape of both inputs and of the merge, counted while it is
+    written; fails before writing when either input lacks ``parent_asin``.
+    Returns the merged rows, with list and struct columns as JSON text.
     """
     configure(spark)
     merged = merge_reviews(reviews, meta, "parent_asin")
-    for label, frame in (("reviews", reviews), ("metadata", meta), ("merged", merged)):
-        rows, cols = table_shape(frame)
-        log.info("%s: %d rows, %d columns", label, rows, cols)
-    sinks.write_csv(merged, csv_path)
+    for label, frame in (("reviews", reviews), ("metadata", meta)):
+        log.info("%s: %d rows, %d columns", label, *table_shape(frame))
+    written = Observation()
+    sinks.write_csv(merged.observe(written, F.count(F.lit(1)).alias("rows")), csv_path)
+    log.info("merged: %d rows, %d columns", written.get["rows"], len(merged.columns))
     return sinks.nested_as_json(merged)
 
 
@@ -134,7 +138,7 @@ def load_merged_csv(spark: SparkSession, csv_path: str, bronze_path: str) -> Dat
 def bronze_to_silver_job(spark: SparkSession, reviews: DataFrame, meta: DataFrame, silver_path: str) -> DataFrame:
     """Clean Bronze into Silver, written partitioned by ``review_year``."""
     configure(spark)
-    write_partitioned(bronze_to_silver(reviews, meta), silver_path, "review_year")
+    write_partitioned(bronze_to_silver(reviews, meta, whole_rows=True), silver_path, "review_year")
     return readers.silver_table(spark, silver_path)
 
 
@@ -249,8 +253,11 @@ UPSERT_COLUMNS = (
 
 def _keyed(deliveries: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     rid = S.review_id("user_id", "parent_asin", "timestamp", "text")
-    keyed = deliveries.withColumn("review_id", rid).select(*UPSERT_COLUMNS)
-    return keyed.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int"))
+    return _bucketed(deliveries.withColumn("review_id", rid).select(*UPSERT_COLUMNS), buckets)
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int"))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -262,32 +269,32 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select(*[F.col("_r")[c].alias(c) for c in rows.columns])
 
 
-def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str, buckets: int = UPSERT_BUCKETS) -> None:
+def read_upserted(spark: SparkSession, table_path: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The current review table, or only some of its hash buckets; None where it has no rows yet."""
+    folders = current_folders(spark, table_path)
+    paths = [f"{folder}/bucket={b}" for b, folder in folders.items() if buckets is None or int(b) in buckets]
+    return spark.read.parquet(*paths).select(*UPSERT_COLUMNS) if paths else None
+
+
+def upsert_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> None:
     """Merge one delivery batch into the current table, keyed by review_id.
 
-    The table is partitioned by a hash bucket of review_id, and only the
-    buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite).  The merged buckets are staged first, since a
-    table cannot be overwritten while it is read.  Reapplying a batch
-    changes nothing.  ``buckets`` must stay the same for the life of a table.
+    The table is laid out by a hash bucket of review_id, and only the buckets
+    the batch touches are read, merged and written, once, to a new folder.
+    Readers turn to the new buckets when all are complete, so a stop at any
+    point loses nothing and reapplying a batch changes nothing.  ``buckets``
+    must stay the same for the life of a table.
     """
     keyed = _keyed(batch, buckets)
     touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return
-    if sinks.holds_data(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        merged = latest_versions(current.unionByName(keyed))
-    else:
-        merged = latest_versions(keyed)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    current = read_upserted(spark, table_path, touched)
+    if current is not None:
+        keyed = keyed.unionByName(_bucketed(current, buckets))
+    folder = f"{table_path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    latest_versions(keyed).write.partitionBy("bucket").parquet(folder)
+    publish_folders(spark, table_path, {str(b): folder for b in touched})
 
 
 def landed_batches(deliveries: DataFrame, batches: int = 4) -> list[DataFrame]:
@@ -309,14 +316,15 @@ def landed_batches(deliveries: DataFrame, batches: int = 4) -> list[DataFrame]:
 
 
 def upsert_reviews(
-    spark: SparkSession, deliveries: DataFrame, table_path: str, work_path: str, batches: int = 4,
+    spark: SparkSession, deliveries: DataFrame, table_path: str, batches: int = 4,
     buckets: int = UPSERT_BUCKETS,
 ) -> DataFrame:
     """Apply deliveries in landing order, batch by batch; return the table."""
     configure(spark)
-    for i, batch in enumerate(landed_batches(deliveries, batches)):
-        upsert_batch(spark, table_path, batch, f"{work_path.rstrip('/')}/staging-{i}", buckets)
-    return spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+    for batch in landed_batches(deliveries, batches):
+        upsert_batch(spark, table_path, batch, buckets)
+    table = read_upserted(spark, table_path)
+    return _keyed(deliveries, buckets).drop("bucket") if table is None else table
 
 
 # Incremental refresh of the yearly summary mart.
@@ -325,30 +333,41 @@ def write_year_summary(silver: DataFrame, mart_path: str) -> None:
     MT.year_summary(silver_view(silver)).write.mode("overwrite").partitionBy("year").parquet(mart_path)
 
 
-def refresh_year_summary(spark: SparkSession, silver_path: str, mart_path: str, landing: DataFrame, meta: DataFrame, work_path: str) -> DataFrame:
-    """Fold a new landing into Silver and rewrite only the touched years.
+def write_keyed_silver(spark: SparkSession, reviews: DataFrame, meta: DataFrame, silver_path: str) -> None:
+    """Silver that also keeps the key of each raw review, so that later
+    landings know which of their reviews are already in."""
+    configure(spark)
+    write_partitioned(clean_reviews(drop_repeat_reviews(reviews), meta, keep=ROW_KEY), silver_path, "review_year")
 
-    The landing is cleaned as Silver; the years it touches are read from the
-    partitioned Silver table (partition pruning), combined with the new rows
-    and deduplicated, written back to those Silver partitions, and the mart's
-    partitions for those years are recomputed.  Untouched years keep their
-    stored files.  Returns the refreshed mart.
+
+def refresh_year_summary(spark: SparkSession, silver_path: str, mart_path: str, landing: DataFrame, meta: DataFrame, work_path: str) -> DataFrame:
+    """Fold a new landing into keyed Silver and rewrite only the touched years.
+
+    Repeats are decided on the key of the raw row, which Silver rows carry
+    (``write_keyed_silver``): reviews may differ in columns that Silver drops.
+    Equal reviews have equal times, so only the years that the landing touches
+    are read, by partition pruning.  Those Silver partitions and the mart's
+    are rewritten; untouched years keep their stored files.  Returns the
+    refreshed mart.
     """
     configure(spark)
-    new_rows = bronze_to_silver(landing, meta)
+    landed = f"{work_path.rstrip('/')}/landed"
+    write_keyed_silver(spark, landing, meta, landed)
+    keyed = StructType([*schemas.SILVER.fields, *[StructField(k, LongType()) for k in ROW_KEY]])
+    new_rows = spark.read.schema(keyed).parquet(landed)
     touched = [r["review_year"] for r in new_rows.select("review_year").distinct().collect()]
     known = [y for y in touched if y is not None]
     in_touched = F.col("review_year").isin(known) if known else F.lit(False)
     if None in touched:
         in_touched = in_touched | F.col("review_year").isNull()
-    old_rows = readers.silver_table(spark, silver_path).where(in_touched)
-    combined = old_rows.unionByName(new_rows).distinct()
+    old_rows = spark.read.schema(keyed).parquet(silver_path).where(in_touched)
     staging = f"{work_path.rstrip('/')}/silver-touched"
-    combined.write.mode("overwrite").partitionBy("review_year").parquet(staging)
-    refreshed = readers.silver_table(spark, staging)
+    combined = old_rows.unionByName(new_rows.join(old_rows.select(*ROW_KEY), list(ROW_KEY), "left_anti"))
+    write_partitioned(combined, staging, "review_year")
+    refreshed = spark.read.schema(keyed).parquet(staging)
     refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("review_year").parquet(silver_path)
     (
-        MT.year_summary(silver_view(readers.silver_table(spark, staging)))
+        MT.year_summary(silver_view(refreshed))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
@@ -373,36 +392,6 @@ class StageResult:
     seconds: float
 
 
-class RunLock:
-    """At most one active run per root: a lock file created exclusively.
-
-    Works on folders the driver sees as a file system; the lock file is
-    removed when the run ends.
-    """
-
-    def __init__(self, root: str):
-        base = local_path(root)
-        if base is None:
-            raise ValueError("the run lock needs a folder on a file system the driver can see")
-        os.makedirs(base, exist_ok=True)
-        self.path = os.path.join(base, "_RUN_LOCK")
-        self.fd: int | None = None
-
-    def __enter__(self) -> RunLock:
-        try:
-            self.fd = os.open(self.path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-        except FileExistsError as err:
-            raise RuntimeError(f"another run holds {self.path}") from err
-        os.write(self.fd, str(os.getpid()).encode())
-        return self
-
-    def __exit__(self, *exc) -> None:
-        if self.fd is not None:
-            os.close(self.fd)
-            os.remove(self.path)
-            self.fd = None
-
-
 def run_stage(name: str, fn: Callable[[], object], retries: int = 2) -> StageResult:
     """Run a stage, retrying a failure up to ``retries`` more times."""
     start = time.time()
@@ -423,17 +412,25 @@ def daily_refresh(
     meta_path: str,
     lexicon: DataFrame,
     root: str,
-    run: RunInfo = RunInfo(),
+    run: RunInfo | None = None,
     retries: int = 2,
+    owner: str | None = None,
 ) -> DataFrame:
     """Ingest, Bronze to Silver, Silver to Gold and the marts, in order.
 
-    Every stage overwrites its own tables, so a rerun or a restart after a
-    stop ends with the same tables; Spark's commit protocol keeps a stopped
-    write invisible.  Returns (table, rows) for every table left behind.
+    Each run writes all tables to a folder of its own under ``root`` and, after
+    the last stage has succeeded, switches readers to it in one step
+    (``daily_tables``).  A stopped run therefore leaves the tables of the run
+    before, and a restart begins anew.  One run at a time holds the lease of
+    ``root``; ``owner`` names a scheduler whose restart takes over its own
+    lease at once.  ``run`` stamps the fact rows, by default with this run's
+    time and id.  Returns (table, rows) for every table left behind.
     """
     configure(spark)
-    root = root.rstrip("/")
+    base, run_id = root.rstrip("/"), uuid.uuid4().hex
+    root = f"{base}/runs/{run_id}"
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = run or RunInfo(processed_timestamp=now, processing_batch_id=run_id, analysis_date=now.date())
     paths = {
         "bronze_reviews": f"{root}/bronze/reviews",
         "bronze_product_meta": f"{root}/bronze/product_meta",
@@ -441,7 +438,7 @@ def daily_refresh(
         "gold_fact": f"{root}/gold_fact",
     }
     marts_root = f"{root}/marts"
-    with RunLock(root):
+    with RunLease(spark, base, owner):
         run_stage("ingest_bronze", lambda: ingest_bronze(spark, reviews_path, meta_path, f"{root}/bronze"), retries)
         bronze_reviews = lambda: spark.read.schema(schemas.RAW_REVIEWS).parquet(paths["bronze_reviews"])
         bronze_meta = lambda: spark.read.schema(schemas.RAW_PRODUCT_META).parquet(paths["bronze_product_meta"])
@@ -456,9 +453,13 @@ def daily_refresh(
             lambda: build_gold_marts(spark, readers.silver_table(spark, paths["silver"]), marts_root, overwrite=True),
             retries,
         )
-    tables = dict(paths)
-    tables.update({name: f"{marts_root}/{name}" for name in MT.MART_NAMES})
-    return count_report(spark, "table", tables)
+        publish_folders(spark, base, paths | {name: f"{marts_root}/{name}" for name in MT.MART_NAMES})
+    return count_report(spark, "table", daily_tables(spark, base))
+
+
+def daily_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each table of the last complete daily run."""
+    return current_folders(spark, root.rstrip("/"))
 
 
 # Reference SQL (DuckDB) of the job reports and the upsert result.

@@ -21,7 +21,7 @@ from revlake.operators import sentiment as SE
 from revlake.operators.silver import bronze_to_silver as _bronze_to_silver
 from revlake.operators.silver import silver_view as _silver_view
 from revlake.plans import jobs
-from revlake.session import configure, ensure_parallelism, scratch_dir
+from revlake.session import configure, scratch_dir
 from revlake.sources import readers, tables
 
 
@@ -212,7 +212,7 @@ def rating_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
-    return SE.ensemble(SE.score_text(ensure_parallelism(_with_id(reviews)), _lexicon(spark, root), "text"))
+    return SE.ensemble(SE.score_text(_with_id(reviews), _lexicon(spark, root), "text"))
 
 
 def valence_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -233,14 +233,14 @@ def ensemble_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_alignment(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
-    staged = ensure_parallelism(E.rating_features(E.conform_reviews(reviews)))
+    staged = E.rating_features(E.conform_reviews(reviews))
     scored = SE.ensemble(SE.score_text(staged, _lexicon(spark, root), "text"))
     return E.rating_alignment(scored).select("review_id", "rating_category", "final_sentiment", "rating_sentiment_alignment")
 
 
 def quality_features(spark: SparkSession, root: str) -> DataFrame:
     reviews, meta = _raw(spark, root)
-    staged = ensure_parallelism(E.rating_features(E.text_features(E.conform_reviews(reviews))))
+    staged = E.rating_features(E.text_features(E.conform_reviews(reviews)))
     scored = SE.ensemble(SE.score_text(staged, _lexicon(spark, root), "text"))
     matched = E.match_products(scored, E.product_dimension(meta))
     return E.quality_features(matched).select(
@@ -339,7 +339,7 @@ def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
 def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
     work = scratch_dir(spark, "upsert")
-    return jobs.upsert_reviews(spark, reviews, f"{work}/current", f"{work}/work")
+    return jobs.upsert_reviews(spark, reviews, f"{work}/current")
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
@@ -354,7 +354,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None
     work = scratch_dir(spark, "incremental")
     earlier = reviews.where(F.col("landed_at") < cut)
     later = reviews.where(F.col("landed_at") >= cut)
-    jobs.bronze_to_silver_job(spark, earlier, meta, f"{work}/silver")
+    jobs.write_keyed_silver(spark, earlier, meta, f"{work}/silver")
     jobs.write_year_summary(readers.silver_table(spark, f"{work}/silver"), f"{work}/year_summary")
     return jobs.refresh_year_summary(spark, f"{work}/silver", f"{work}/year_summary", later, meta, f"{work}/work")
 
@@ -387,3 +387,16 @@ def product_rating_drift(spark: SparkSession, root: str) -> DataFrame:
 def late_landing_profile(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
     return insights.late_landing_profile(reviews)
+
+
+def price_band_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return insights.price_band_sentiment(gold(spark, root))
+
+
+def verified_gap_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return insights.verified_gap_by_category(gold(spark, root))
+
+
+def repeat_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    reviews, _ = _raw(spark, root)
+    return insights.repeat_delivery_profile(reviews)

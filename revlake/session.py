@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Product details may repeat a key; the other keys still count.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -58,35 +59,3 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     root = root.rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
-def ensure_parallelism(df, minimum: int | None = None):
-    """Spread ``df`` over at least ``minimum`` partitions (default: the
-    cluster's default parallelism) before CPU-heavy per-row work.
-
-    A large input already has far more partitions than that and passes
-    through untouched; only a frame read from a few unsplittable files
-    (one Parquet row group is one task) is spread round-robin.
-    """
-    spark = df.sparkSession
-    try:
-        target = minimum or spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)

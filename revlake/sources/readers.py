@@ -30,7 +30,8 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
             raise ValueError(f"{path}: column {field.name} is missing")
         if have[field.name] != field.dataType:
             raise ValueError(f"{path}: column {field.name} is {have[field.name].simpleString()}, declared {field.dataType.simpleString()}")
-    return spark.read.schema(schema).format(fmt).load(path)
+    # Columns beyond the declared ones land too.
+    return spark.read.parquet(path)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

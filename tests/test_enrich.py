@@ -55,14 +55,8 @@ def json_scalar(doc, key):
     if doc is None:
         return None
 
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(items)
-
     try:
-        obj = json.loads(doc, object_pairs_hook=pairs)
+        obj = json.loads(doc)
     except ValueError:
         return None
     if not isinstance(obj, dict) or key not in obj:

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def _rid(r):
 
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, small, tmp_dir):
     reviews = tables.reviews(spark, small)
-    table = J.upsert_reviews(spark, reviews, f"{tmp_dir}/current", f"{tmp_dir}/work", batches=3)
+    table = J.upsert_reviews(spark, reviews, f"{tmp_dir}/current", batches=3)
     latest = {}
     for r in reviews.collect():
         k = _rid(r)
@@ -113,8 +114,10 @@ def test_upsert_keeps_latest_version_and_is_idempotent(spark, small, tmp_dir):
     assert len(got) == len(latest) == len({r.review_id for r in got})
     assert all(latest[r.review_id] == r.landed_at for r in got)
     before = spark_rows(table)
-    J.upsert_batch(spark, f"{tmp_dir}/current", reviews, f"{tmp_dir}/work/again")
-    assert spark_rows(spark.read.parquet(f"{tmp_dir}/current").select(*J.UPSERT_COLUMNS)) == before
+    J.upsert_batch(spark, f"{tmp_dir}/current", reviews)
+    # A run that stopped before it published its buckets changes nothing either.
+    reviews.limit(5).write.parquet(f"{tmp_dir}/current/data/stopped/bucket=1")
+    assert spark_rows(J.read_upserted(spark, f"{tmp_dir}/current")) == before
 
 
 @pytest.mark.parametrize("cutoff", ["2015-01-01 00:00:00", "2022-06-01 00:00:00"])
@@ -170,11 +173,43 @@ def test_daily_refresh_reruns_to_same_counts(spark, small, tmp_dir):
     assert len(first) == 11
     second = {r.table: r.rows for r in J.daily_refresh(*args).collect()}
     assert second == first
-    with J.RunLock(f"{tmp_dir}/run"):
+    with J.RunLease(spark, f"{tmp_dir}/run", "scheduler"):
         with pytest.raises(RuntimeError):
             J.daily_refresh(*args)
 
 
+def test_stopped_daily_run_leaves_old_tables_and_its_lease_expires(spark, small, tmp_dir, monkeypatch):
+    args = (spark, tables.table_path(small, "reviews"), tables.table_path(small, "product_meta"), tables.lexicon(spark, small), tmp_dir)
+    J.daily_refresh(*args)
+    before = J.daily_tables(spark, tmp_dir)
+    with monkeypatch.context() as broken:
+        broken.setattr(J, "build_gold_marts", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            J.daily_refresh(*args, retries=0)
+    assert J.daily_tables(spark, tmp_dir) == before
+    stopped = J.RunLease(spark, tmp_dir, "stopped", beat=0.2)
+    stopped.__enter__()
+    stopped._over.set()  # its process is gone
+    time.sleep(2.5)
+    with J.RunLease(spark, tmp_dir, "next", beat=0.2):
+        pass
+
+
+def test_incremental_refresh_keeps_reviews_that_differ_only_in_dropped_columns(spark, tmp_dir):
+    # Made-up reviews: alike but for images or an invalid rating, on both sides of the cutoff.
+    def review(images, rating):
+        return ("P1", "A1", "U1", rating, None, "t", "x", images, 1, None, None, "true", 1500000000000, dt.datetime(2020, 1, 1))
+
+    rows = lambda *r: spark.createDataFrame(list(r), schemas.RAW_REVIEWS)
+    old = rows(review("[]", 5.0), review("[1]", 5.0), review("[]", 6.0))
+    new = rows(review("[2]", 5.0), review("[]", 7.0), review("[]", 5.0))
+    meta = spark.createDataFrame([], schemas.RAW_PRODUCT_META)
+    J.write_keyed_silver(spark, old, meta, f"{tmp_dir}/silver")
+    J.write_year_summary(J.readers.silver_table(spark, f"{tmp_dir}/silver"), f"{tmp_dir}/mart")
+    got = J.refresh_year_summary(spark, f"{tmp_dir}/silver", f"{tmp_dir}/mart", new, meta, f"{tmp_dir}/work")
+    assert [r.reviews_cnt for r in got.collect()] == [5]
+
+
 def test_publish_dashboards_counts_views(spark, small):
     got = {r.view: r.rows for r in Q.publish_dashboards(spark, small).collect()}
     assert got["v_executive_dashboard"] == Q.executive_dashboard(spark, small).count()
