@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -33,7 +34,7 @@ STRENGTH = 1.0
 BLOCK_TOKENS = 5_000_000
 # Up to this many customers a word's tables are drawn from the exact
 # distribution, above it from its normal limit.
-EXACT = 64
+EXACT = 256
 
 BLOCKS = "block long, doc_ids array<long>, train array<boolean>, sizes array<int>, words array<long>, tokens binary"
 END = b""  # no word is empty
@@ -119,6 +120,7 @@ def _uniform(words: np.ndarray, contexts: np.ndarray, sweep: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
+@lru_cache
 def stirling_logs(discount: float, size: int = EXACT) -> np.ndarray:
     """Logarithms of the generalised Stirling numbers: seatings of c customers at t tables."""
     logs = np.full((size + 1, size + 1), -np.inf)

@@ -154,12 +154,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     others keeps an empty text.  Null texts stay null, and rows without
     ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are cut alike.
     """
-    cuts = repeated_lines(docs, similarity, min_words).groupBy("doc_id").agg(F.collect_set("place").alias("_cuts"))
-    kept = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_cuts", place))
+    own = max(docs.columns, key=len) + "_cuts"  # no column has this name
+    cuts = repeated_lines(docs, similarity, min_words).groupBy("doc_id").agg(F.collect_set("place").alias(own))
+    kept = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(own, place))
     columns = [c for c in docs.columns if c != "removed_lines"]
     return (
         docs.select(columns)
         .join(cuts, "doc_id", "left")
-        .withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .select(*columns, F.coalesce(F.size("_cuts"), F.lit(0)).alias("removed_lines"))
+        .withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .select(*columns, F.coalesce(F.size(own), F.lit(0)).alias("removed_lines"))
     )
