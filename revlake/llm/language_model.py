@@ -39,6 +39,12 @@ EXACT = 256
 BLOCKS = "block long, doc_ids array<long>, train array<boolean>, sizes array<int>, words array<long>, tokens binary"
 END = b""  # no word is empty
 
+# What a block of documents learns about a word, packed into one value: its
+# count and its chance at the parent in each averaged sweep, then its chance in
+# each restaurant that knows it.
+HEAD = np.dtype([("count", "<i8"), ("parent", "<f4", (SWEEPS - BURN_IN,))])
+SEAT = np.dtype([("context", "<i2"), ("chance", "<f4")])
+
 
 def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - 2**63
@@ -227,7 +233,7 @@ def _sweep_totals(model: DataFrame, seating: Seating) -> np.ndarray:
 
 
 def _predictions(model: DataFrame, seating: Seating) -> DataFrame:
-    """Per word: its count, its chance at the parent in each averaged sweep, and in each restaurant that knows it."""
+    """Per word, its ``HEAD`` and ``SEAT`` values."""
     share, parents = seating.backing()
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,14 +250,14 @@ def _predictions(model: DataFrame, seating: Seating) -> DataFrame:
                     at_parent.append((parent - seating.parent_discount) / (STRENGTH + parents[k]))
                     own = (counts - seating.discount * tables) / (STRENGTH + seating.customers[contexts])
                     chance += (own + share[k][contexts] * at_parent[-1][place]) / len(parents)
-            cuts = np.cumsum(np.bincount(place, minlength=len(words)))[:-1]
-            yield pd.DataFrame({
-                "word": words, "count": np.bincount(place, counts, len(words)).astype(np.int64),
-                "parent": list(np.array(at_parent, np.float32).T), "contexts": frame["contexts"],
-                "chances": np.split(chance.astype(np.float32), cuts) if len(words) > 1 else [chance.astype(np.float32)],
-            })
+            heads, seats = np.zeros(len(words), HEAD), np.zeros(len(counts), SEAT)
+            heads["count"], heads["parent"] = np.bincount(place, counts, len(words)), np.array(at_parent).T
+            seats["context"], seats["chance"] = contexts, chance
+            ends = np.cumsum(np.bincount(place, minlength=len(words))).tolist()
+            known = [h.tobytes() + seats[a:b].tobytes() for h, a, b in zip(heads, [0, *ends], ends)]
+            yield pd.DataFrame({"word": words, "known": known})
 
-    return model.mapInPandas(predict, "word long, count long, parent array<float>, contexts array<short>, chances array<float>")
+    return model.mapInPandas(predict, "word long, known binary")
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -324,12 +330,13 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
         if len(known):
             known = known.sort_values("place")
             place = known["place"].to_numpy()
-            counts[place] = known["count"]
-            parent[place] = np.stack(known["parent"].to_numpy())
-            sizes = known["contexts"].map(len).to_numpy()
-            seats = np.repeat(place, sizes).astype(np.int64) * (CONTEXTS + 1) + np.concatenate(known["contexts"].to_numpy())
+            heads = np.frombuffer(b"".join([x[: HEAD.itemsize] for x in known["known"]]), HEAD)
+            seated = np.frombuffer(b"".join([x[HEAD.itemsize:] for x in known["known"]]), SEAT)
+            counts[place], parent[place] = heads["count"], heads["parent"]
+            sizes = (known["known"].map(len).to_numpy() - HEAD.itemsize) // SEAT.itemsize
+            seats = np.repeat(place, sizes).astype(np.int64) * (CONTEXTS + 1) + seated["context"]
             order = np.argsort(seats)
-            seats, chances = seats[order], np.concatenate(known["chances"].to_numpy())[order]
+            seats, chances = seats[order], seated["chance"][order]
             keys = tokens * (CONTEXTS + 1) + contexts
             at = np.minimum(np.searchsorted(seats, keys), len(seats) - 1)
             chance = np.where(seats[at] == keys, chances[at], 0.0)

@@ -84,20 +84,26 @@ def line_sets(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
 
 def _candidates(firsts: DataFrame, similarity: float) -> DataFrame:
     """Pairs of an earlier and a later line that share a rare word and pass the filters."""
-    words = firsts.select("at", "size", "parity", F.posexplode("rarest").alias("rank", "word"))
+    # Flat and packed, as this is the largest shuffle: size above, rank below.
+    words = firsts.select("at.doc_id", "at.place", "size", "parity", F.posexplode("rarest").alias("rank", "word")).select(
+        "word", "doc_id", "place", "parity", (F.col("size").cast("long") * 2**32 + F.col("rank")).alias("span")
+    )
     # Dealt by word once, for both sides of the join.
     words = words.repartition("word")
-    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("at", "size", "parity", "rank")])
-    both = F.col("size") + F.col("e_size")
-    overlap = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("doc_id", "place", "parity", "span")])
+    size, e_size = F.shiftright("span", 32), F.shiftright("e_span", 32)
+    rank, e_rank = F.col("span").bitwiseAND(F.lit(2**32 - 1)), F.col("e_span").bitwiseAND(F.lit(2**32 - 1))
+    overlap = F.ceil((size + e_size) * (similarity / (1 + similarity)) - 1e-9)
+    before = (F.col("e_doc_id") < F.col("doc_id")) | ((F.col("e_doc_id") == F.col("doc_id")) & (F.col("e_place") < F.col("place")))
     return (
         words.join(early, "word")
-        .where(F.col("e_at") < F.col("at"))
-        .where((F.col("size") >= similarity * F.col("e_size") - 1e-9) & (F.col("e_size") >= similarity * F.col("size") - 1e-9))
-        .where(F.least(F.col("size") - F.col("rank"), F.col("e_size") - F.col("e_rank")) >= overlap)
-        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity"))) <= both - 2 * overlap)
-        .select("at", "e_at")
+        .where(before)
+        .where((size >= similarity * e_size - 1e-9) & (e_size >= similarity * size - 1e-9))
+        .where(F.least(size - rank, e_size - e_rank) >= overlap)
+        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity"))) <= size + e_size - 2 * overlap)
+        .select("doc_id", "place", "e_doc_id", "e_place")
         .distinct()
+        .select(F.struct("doc_id", "place").alias("at"), F.struct(F.col("e_doc_id").alias("doc_id"), F.col("e_place").alias("place")).alias("e_at"))
     )
 
 

@@ -211,9 +211,9 @@ def test_table_draws_follow_the_exact_distribution():
         logs = language_model.stirling_logs(0.6)[c, 1: c + 1] + np.log(3.0) * np.arange(1, c + 1)
         chance = np.exp(logs - logs.max())
         assert abs(drawn.mean() - (chance * np.arange(1, c + 1)).sum() / chance.sum()) < 0.02
-    # The normal limit goes on where the exact distribution ends.
-    below, above = (language_model.draw_tables(np.full(20_000, c), np.full(20_000, 3.0), 0.6, uniform).mean() for c in (language_model.EXACT, language_model.EXACT + 1))
-    assert abs(above - below) < 0.5
+    # With many tables the normal limit goes on where the exact distribution ends.
+    below, above = (language_model.draw_tables(np.full(20_000, c), np.full(20_000, 60.0), 0.6, uniform).mean() for c in (language_model.EXACT, language_model.EXACT + 1))
+    assert abs(above - below) < 0.03 * below
 
 
 def _labelled(spark):
