@@ -31,14 +31,15 @@ def _bucket(word_hash: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """Literal array: the place of each hash bucket when ordered by word count, rarest first."""
+    """Literal array: the place of each hash bucket when ordered by word count,
+    rarest first, as the upper 16 bits of a signed long."""
     word = F.explode(_words(F.col("text"))).alias("word")
     rows = docs.select(word).groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     places = [0] * 2**RARITY_BITS
     counts = {row["bucket"]: row["count"] for row in rows}
     for place, bucket in enumerate(sorted(range(len(places)), key=lambda b: (counts.get(b, 0), b))):
-        places[bucket] = place
-    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>")
+        places[bucket] = (place - 2 ** (RARITY_BITS - 1)) << (64 - RARITY_BITS)
+    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<long>")
 
 
 def _needed(size: Column, similarity: float) -> Column:
@@ -46,19 +47,14 @@ def _needed(size: Column, similarity: float) -> Column:
     return F.ceil(size * similarity - 1e-9)
 
 
-def line_sets(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """One row per line with at least ``min_words`` distinct words: place, set
-    key, size, rarest words and parity bitmap."""
+def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
+    """One row per line: place, set key, size, rarest words and parity bitmap."""
     rarity = _rarity(docs)
-    empty = F.xxhash64(F.lit(""))
-    hashes = F.array_remove(F.array_distinct(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))), empty)
-    # Rarity above, 16 more bits of the hash below: sorting puts rare words
-    # first.  Two words that share a code only cost a needless comparison.
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)))
+    # Rarity above, the rest of the hash below: sorting puts rare words first.
     ordered = F.sort_array(
-        F.transform(
-            "hashes",
-            lambda h: (F.get(rarity, _bucket(h)).cast("long") * 2**16 + _bucket(F.shiftrightunsigned(h, 32)) - 2**31).cast("int"),
-        )
+        # Never null, which lets Spark sort plain longs.
+        F.transform("hashes", lambda h: F.coalesce(F.get(rarity, _bucket(h)), F.lit(0)) + F.shiftrightunsigned(h, RARITY_BITS))
     )
     one = F.lit(1).cast("long")
     parity = F.aggregate(
@@ -66,67 +62,100 @@ def line_sets(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
         F.lit(0).cast("long"),
         lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))),
     )
-    size = F.size("hashes")
+    rarest = F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + 1).cast("int"))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select("doc_id", "place", F.sort_array(hashes).alias("hashes"))
-        .where(size >= min_words)
-        .select("doc_id", "place", "hashes", size.alias("size"), ordered.alias("words"))
+        .select("doc_id", "place", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+        .select("doc_id", "place", F.size("hashes").alias("size"), ordered.alias("words"), parity.alias("parity"))
         .select(
-            "doc_id", "place", "size",
-            F.xxhash64("hashes").alias("key"),
-            F.xxhash64(F.lit(1), "hashes").alias("key2"),
-            F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + 1).cast("int")).alias("rarest"),
-            parity.alias("parity"),
+            "doc_id", "place", "size", "parity",
+            F.xxhash64("words").alias("key"),
+            F.xxhash64(F.lit(1), "words").alias("key2"),
+            # Two words that share the upper half only cost a needless comparison.
+            F.transform(rarest, lambda w: F.shiftright(w, 32).cast("int")).alias("rarest"),
         )
     )
 
 
-def _candidates(firsts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of an earlier and a later line that share a rare word and pass the filters."""
-    # Flat and packed, as this is the largest shuffle: size above, rank below.
-    words = firsts.select("at.doc_id", "at.place", "size", "parity", F.posexplode("rarest").alias("rank", "word")).select(
-        "word", "doc_id", "place", "parity", (F.col("size").cast("long") * 2**32 + F.col("rank")).alias("span")
+def _overlap(size: Column, e_size: Column, similarity: float) -> Column:
+    """The least overlap of two similar lines of these sizes."""
+    return F.ceil((size + e_size) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def _may_match(size: Column, e_size: Column, similarity: float) -> Column:
+    """Whether sizes and parity bitmaps leave room for the overlap."""
+    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity")))
+    return (
+        (size >= similarity * e_size - 1e-9)
+        & (e_size >= similarity * size - 1e-9)
+        & (differing <= size + e_size - 2 * _overlap(size, e_size, similarity))
     )
+
+
+def _leaders(firsts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and the earliest line that shares two neighbouring rare words.
+
+    Variants of one line nearly all share such words, so they meet their
+    earliest variant here, and not each other.
+    """
+    neighbours = [F.when(F.size("rarest") > i + 1, F.xxhash64(F.get("rarest", F.lit(i)), F.get("rarest", F.lit(i + 1)))) for i in range(3)]
+    rows = firsts.select("at", "size", "parity", F.explode(F.array_compact(F.array(*neighbours))).alias("both"))
+    leader = rows.groupBy("both").agg(F.min(F.struct("at", "size", "parity")).alias("e"), F.count("*").alias("lines")).where("lines > 1")
+    return (
+        rows.join(leader.select("both", F.col("e.at").alias("e_at"), F.col("e.size").alias("e_size"), F.col("e.parity").alias("e_parity")), "both")
+        .where(F.col("at") > F.col("e_at"))
+        .where(_may_match(F.col("size"), F.col("e_size"), similarity))
+        .select("at", "e_at")
+        .distinct()
+    )
+
+
+def _candidates(firsts: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of an earlier line and a later, unsettled one that share a rare word and pass the filters."""
+    firsts = firsts.join(settled.withColumn("settled", F.lit(True)), "at", "left")
+    # Flat and packed, as this is the largest shuffle: size above, rank below.
+    # The sign tells settled lines, which only serve as earlier ones.
+    words = firsts.select("at.doc_id", "at.place", "size", "parity", "settled", F.posexplode("rarest").alias("rank", "word"))
+    span = F.col("size").cast("long") * 2**32 + F.col("rank")
+    words = words.select("word", "doc_id", "place", "parity", F.when(F.col("settled"), -span).otherwise(span).alias("span"))
     # Dealt by word once, for both sides of the join.
     words = words.repartition("word")
-    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("doc_id", "place", "parity", "span")])
+    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("doc_id", "place", "parity")], F.abs("span").alias("e_span"))
     size, e_size = F.shiftright("span", 32), F.shiftright("e_span", 32)
     rank, e_rank = F.col("span").bitwiseAND(F.lit(2**32 - 1)), F.col("e_span").bitwiseAND(F.lit(2**32 - 1))
-    overlap = F.ceil((size + e_size) * (similarity / (1 + similarity)) - 1e-9)
     before = (F.col("e_doc_id") < F.col("doc_id")) | ((F.col("e_doc_id") == F.col("doc_id")) & (F.col("e_place") < F.col("place")))
     return (
-        words.join(early, "word")
+        words.where("span > 0").join(early, "word")
         .where(before)
-        .where((size >= similarity * e_size - 1e-9) & (e_size >= similarity * size - 1e-9))
-        .where(F.least(size - rank, e_size - e_rank) >= overlap)
-        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity"))) <= size + e_size - 2 * overlap)
+        .where(_may_match(size, e_size, similarity))
+        .where(F.least(size - rank, e_size - e_rank) >= _overlap(size, e_size, similarity))
         .select("doc_id", "place", "e_doc_id", "e_place")
         .distinct()
         .select(F.struct("doc_id", "place").alias("at"), F.struct(F.col("e_doc_id").alias("doc_id"), F.col("e_place").alias("place")).alias("e_at"))
     )
 
 
-def _words_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The distinct words of each line in the pairs."""
+def _lines_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of each line in the pairs and its number of distinct words."""
     lines = pairs.select(F.explode(F.array("at", "e_at")).alias("at"))
     places = lines.groupBy("at.doc_id").agg(F.collect_set("at.place").alias("places"))
     return (
         docs.join(places, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
-        .select(
-            F.struct("doc_id", "place").alias("at"),
-            F.array_remove(F.array_distinct(_words(F.get("lines", "place"))), "").alias("words"),
-        )
+        .select(F.struct("doc_id", "place").alias("at"), F.get("lines", "place").alias("line"))
+        .withColumn("size", F.size(F.array_remove(F.array_distinct(_words(F.col("line"))), "")))
     )
 
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Later lines of the pairs whose words really are that similar."""
-    shared = F.size(F.array_intersect("words", "e_words"))
-    union = F.size("words") + F.size("e_words") - shared
-    early = words.select(F.col("at").alias("e_at"), F.col("words").alias("e_words"))
-    return pairs.join(words, "at").join(early, "e_at").where(shared >= similarity * union - 1e-9).select("at").distinct()
+    pairs = stored(pairs, "line-pairs")
+    # Lines travel as text, which takes far less room than lists of words.
+    lines = stored(_lines_of(docs, pairs), "line-texts")
+    early = lines.select(*[F.col(c).alias(f"e_{c}") for c in lines.columns])
+    shared = F.size(F.array_remove(F.array_intersect(_words(F.col("line")), _words(F.col("e_line"))), ""))
+    similar = shared >= _overlap(F.col("size"), F.col("e_size"), similarity)
+    return stored(pairs.join(lines, "at").join(early, "e_at").where(similar).select("at").distinct(), "near-lines")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -139,15 +168,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     corpus costs no more than any other.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lines = stored(line_sets(docs, similarity, min_words), "line-sets")
-    firsts = lines.groupBy("key", "key2", "size", "parity").agg(
-        F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest")
+    # Filtered after the write: a filter before it would hash every line twice.
+    lines = stored(line_sets(docs, similarity), "line-sets").where(F.col("size") >= min_words)
+    firsts = stored(
+        lines.groupBy("key", "key2", "size", "parity")
+        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest"))
+        .select("at", "size", "parity", "rarest"),
+        "first-lines",
     )
-    pairs = stored(_candidates(firsts, similarity), "line-pairs")
-    words = stored(_words_of(docs, pairs), "line-words")
-    # Most lines are settled by their earliest partner; only the others meet the rest.
-    settled = stored(_similar(pairs.groupBy("at").agg(F.min("e_at").alias("e_at")), words, similarity), "near-lines")
-    near = settled.unionByName(_similar(pairs.join(settled, "at", "left_anti"), words, similarity))
+    # Most variants of a line are settled by the earliest one; only the others meet the rest.
+    settled = _similar(docs, _leaders(firsts, similarity), similarity)
+    near = settled.unionByName(_similar(docs, _candidates(firsts, settled, similarity), similarity))
     first = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "place")).alias("at"))
     exact = lines.select("doc_id", "place").join(first.select("at.doc_id", "at.place"), ["doc_id", "place"], "left_anti")
     return exact.unionByName(near.select("at.doc_id", "at.place"))
