@@ -27,6 +27,13 @@ TERMS = 5_000
 STEMS = range(4, 9)
 # Abusive documents that must hold a term, and their least share of all that do.
 SUPPORT, PRECISION = 4, 0.95
+# Chance at most that a word without any bearing on abuse is found so telling.
+CHANCE = 1e-3
+# Least share of the abusive documents that hold a term. Copies of one document
+# share all their words, so in a large sample chance alone keeps too many.
+SPREAD = 0.01
+# Words, and steps of the automata, that a task remembers.
+REMEMBERED = 300_000
 # Letters of a term from which on one edit, and two, still match.
 ONE_EDIT, TWO_EDITS = 5, 10
 # Words before and after a term that tell quotation from abuse.
@@ -46,6 +53,7 @@ class Lexicon:
     words: dict[str, float]
     stems: dict[str, float]
     _moves: dict = field(default_factory=dict, repr=False, compare=False)
+    _known: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         self._children: list[dict[str, int]] = [{}]
@@ -99,12 +107,19 @@ class Lexicon:
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The nearest term and its edits from ``word``, or from the word's beginning for a stem."""
+        if word not in self._known:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            self._known[word] = self._match(word)
+        return self._known[word]
+
+    def _match(self, word: str) -> tuple[str, int] | None:
         state, found = self._start, []
         for letter in word:
             key = (state, letter)
             known = self._moves.get(key)
             if known is None:
-                if len(self._moves) > 1_000_000:
+                if len(self._moves) >= REMEMBERED:
                     self._moves.clear()
                 state = self._step(state, letter)
                 known = self._moves[key] = (state, self._accepted(state, True))
@@ -156,6 +171,16 @@ class AbuseModel:
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, self.base + sum(weights.values())))))
 
 
+def _by_chance(held: int, others: int, share: float) -> float:
+    """Upper bound (Chernoff) of the chance that so many of a word's documents
+    are abusive if it falls into abusive ones no more often than their ``share``."""
+    found = held / (held + others)
+    if found <= share:
+        return 1.0
+    apart = found * math.log(found / share) + (1 - found) * math.log(max(1 - found, 1e-300) / (1 - share))
+    return math.exp(-(held + others) * apart)
+
+
 def _choose_terms(counts: dict[tuple[str, bool], tuple[int, int]], abusive: int, others: int) -> tuple[dict, dict]:
     """Words and stems, each with its log odds, without those that a chosen one covers."""
     weight = lambda k: math.log((counts[k][0] + 0.5) / (abusive + 1)) - math.log((counts[k][1] + 0.5) / (others + 1))
@@ -207,7 +232,12 @@ def fit_abuse(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Ab
     telling = (F.col("abusive") >= SUPPORT) & (F.col("abusive") >= PRECISION * (F.col("abusive") + F.col("others")))
     rows = counts.where((F.col("term") == "") | telling).orderBy((F.col("term") != ""), F.desc("abusive"), "term", "stem").limit(TERMS).collect()
     sizes = next(((r["abusive"], r["others"]) for r in rows if not r["term"]), (0, 0))
-    found = {(r["term"], r["stem"]): (r["abusive"], r["others"]) for r in rows if r["term"]}
+    share = sizes[0] / max(1, sum(sizes))
+    found = {
+        (r["term"], r["stem"]): (r["abusive"], r["others"])
+        for r in rows
+        if r["term"] and r["abusive"] >= SPREAD * sizes[0] and (share == 1 or _by_chance(r["abusive"], r["others"], share) <= CHANCE)
+    }
     lexicon = Lexicon(*_choose_terms(found, *sizes))
     model = AbuseModel(lexicon, base=-3.0)
 

@@ -244,6 +244,16 @@ def test_toxicity_finds_misspellings_and_spares_quotation(spark, docs):
     assert toxicity.abuse_scores(docs, model).where("score >= 0.5").count() == 0
 
 
+def test_chance_makes_no_abusive_terms(spark):
+    """With as many abusive as other documents, four alike say nothing yet."""
+    # Made-up texts: one telling word, and words that four documents each share.
+    rows = [(i, f"{'grolk' if i % 2 else 'plain'} word{i % 2}x{i // 8}", i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_abuse(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert not [t for t in model.lexicon.words if "x" in t]
+    assert model.score("grolk here") > 0.5 > model.score("plain here")
+
+
 def test_automaton_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
