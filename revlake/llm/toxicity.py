@@ -12,7 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ SPREAD = 0.01
 REMEMBERED = 300_000
 # Letters of a term from which on one edit, and two, still match.
 ONE_EDIT, TWO_EDITS = 5, 10
+# Other documents that make a word near a term one of its own, and no misspelling.
+COMMON = 4
 # Words before and after a term that tell quotation from abuse.
 WINDOW = 6
 QUOTED = 0.25
@@ -145,8 +147,15 @@ class AbuseModel:
     lexicon: Lexicon
     # Log odds of abuse in a document without any term.
     base: float
-    # What a misspelled term counts, as a share of the term's weight.
-    misspelled: float = 1.0
+    # Ordinary words that lie near a term.
+    ordinary: frozenset[str] = frozenset()
+    # Terms and edits that lead to ever new ordinary words.
+    vague: frozenset[tuple[str, int]] = frozenset()
+
+    def match(self, word: str) -> tuple[str, int] | None:
+        """The term that ``word`` stands for and its edits."""
+        found = self.lexicon.match(word)
+        return None if found and found[1] and (word in self.ordinary or found in self.vague) else found
 
     def matches(self, text: str | None) -> list[tuple[str, int, bool]]:
         """Terms in the text with their edits and whether they are quoted."""
@@ -157,17 +166,17 @@ class AbuseModel:
             if word in known:
                 match = known[word]
             else:
-                match = known[word] = self.lexicon.match(word.strip(EDGES))
+                match = known[word] = self.match(word.strip(EDGES))
             if match:
                 found.append((*match, _quoted(words, at)))
         return found
 
     def score(self, text: str | None) -> float:
-        """0 to 1: each term counts once, at its plainest use."""
+        """0 to 1: each term counts once, at its plainest use; an edit costs a letter's share."""
         weights: dict[str, float] = defaultdict(float)
         for term, edits, quoted in self.matches(text):
             weight = self.lexicon.words.get(term) or self.lexicon.stems[term]
-            weights[term] = max(weights[term], weight * (self.misspelled if edits else 1.0) * (QUOTED if quoted else 1.0))
+            weights[term] = max(weights[term], weight * (1 - edits / len(term)) * (QUOTED if quoted else 1.0))
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, self.base + sum(weights.values())))))
 
 
@@ -239,18 +248,34 @@ def fit_abuse(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Ab
         if r["term"] and r["abusive"] >= SPREAD * sizes[0] and (share == 1 or _by_chance(r["abusive"], r["others"], share) <= CHANCE)
     }
     lexicon = Lexicon(*_choose_terms(found, *sizes))
-    model = AbuseModel(lexicon, base=-3.0)
 
     def slips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents per label that hold misspelled terms only, and none."""
+        """Other documents that hold each word near a term."""
+        held: Counter = Counter()
+        for batch in batches:
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if not label:
+                    words = {w.strip(EDGES) for w in WORD.findall((text or "").lower())}
+                    held.update((w, *m) for w in words if (m := lexicon.match(w)) and m[1])
+        columns = [*zip(*held)] or [(), (), ()]
+        kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip([*columns, [*held.values()]], kinds)], ["word", "term", "edits", "others"])
+
+    near = sample.mapInArrow(slips, "word string, term string, edits int, others long").groupBy("word", "term", "edits").agg(F.sum("others").alias("others")).collect()
+    rare: Counter = Counter()
+    for r in near:
+        if r["others"] < COMMON:
+            rare[r["term"], r["edits"]] += r["others"]
+    model = AbuseModel(lexicon, -3.0, frozenset(r["word"] for r in near if r["others"] >= COMMON), frozenset(k for k, n in rare.items() if n >= COMMON))
+
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The label of each document without any term."""
         for batch in batches:
-            kinds = [int(min((e > 0 for _, e, _ in model.matches(t)), default=2)) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(kinds, pa.int32())], ["label", "kind"])
+            yield pa.RecordBatch.from_arrays([pa.array([k for t, k in zip(*(c.to_pylist() for c in batch.columns)) if not model.matches(t)], pa.int32())], ["label"])
 
-    seen = {(r["label"], r["kind"]): r["count"] for r in sample.mapInArrow(slips, "label int, kind int").groupBy("label", "kind").count().collect()}
-    odds = lambda kind: math.log((seen.get((1, kind), 0) + 0.5) / (sizes[0] + 1)) - math.log((seen.get((0, kind), 0) + 0.5) / (sizes[1] + 1))
-    exact = max(0.1, odds(0))
-    return AbuseModel(lexicon, base=max(-6.0, min(-1.0, odds(2))), misspelled=max(0.0, min(1.0, odds(1) / exact)))
+    seen = {r["label"]: r["count"] for r in sample.mapInArrow(without, "label int").groupBy("label").count().collect()}
+    odds = math.log((seen.get(1, 0) + 0.5) / (sizes[0] + 1)) - math.log((seen.get(0, 0) + 0.5) / (sizes[1] + 1))
+    return replace(model, base=max(-6.0, min(-1.0, odds)))
 
 
 def abuse_scores(docs: DataFrame, model: AbuseModel) -> DataFrame:

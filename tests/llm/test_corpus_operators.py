@@ -240,6 +240,7 @@ def test_toxicity_finds_misspellings_and_spares_quotation(spark, docs):
     assert all((x.score >= 0.5) == (x.toxic == 1) for x in held)
     plain, slip = model.matches("you zorgblatter"), model.matches("you zorgbIatter".lower())
     assert plain[-1][1] == 0 and slip[-1][1] > 0
+    assert model.score("you zorgblattr there") >= 0.5 > model.score("you there")
     assert model.score('she wrote "zorgblatter" there') < model.score("you zorgblatter there")
     assert toxicity.abuse_scores(docs, model).where("score >= 0.5").count() == 0
 
