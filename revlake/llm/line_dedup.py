@@ -163,15 +163,15 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
 
     A line goes if an earlier line, by ``doc_id`` and place, has a word set
     with Jaccard similarity of at least ``similarity``.  Lines of fewer than
-    ``min_words`` distinct words take no part: there one word decides.  Equal
-    sets are first reduced to their earliest line, so a line that fills the
-    corpus costs no more than any other.
+    ``min_words`` distinct words go only if the sets are equal, as one word
+    decides there; blank lines stay.  Equal sets are first reduced to their
+    earliest line, so a line that fills the corpus costs no more than any other.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     # Filtered after the write: a filter before it would hash every line twice.
-    lines = stored(line_sets(docs, similarity), "line-sets").where(F.col("size") >= min_words)
+    lines = stored(line_sets(docs, similarity), "line-sets").where("size > 0")
     firsts = stored(
-        lines.groupBy("key", "key2", "size", "parity")
+        lines.where(F.col("size") >= min_words).groupBy("key", "key2", "size", "parity")
         .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest"))
         .select("at", "size", "parity", "rarest"),
         "first-lines",

@@ -83,11 +83,11 @@ def test_repeated_lines_match_all_pairs(docs):
     for k, text in enumerate(TEXTS):
         for place, line in enumerate((text or "").split("\n")):
             words = set(re.split(r"[ \t\n\x0b\f\r]+", line.lower())) - {""}
-            if len(words) >= 5:
-                if any(len(words & s) >= 0.8 * len(words | s) for s in seen):
+            if words:
+                if any(words == s or min(len(words), len(s)) >= 5 and len(words & s) >= 0.8 * len(words | s) for s in seen):
                     gone.add((k, place))
                 seen.append(words)
-    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == gone and gone
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == gone and (4, 0) in gone
     kept = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
     for k, text in enumerate(TEXTS):
         lines = None if text is None else "\n".join(x for p, x in enumerate(text.split("\n")) if (k, p) not in gone)
