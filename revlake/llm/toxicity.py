@@ -20,18 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.labelled import SAMPLE, labelled_sample
+from revlake.llm.storage import stored
 
-# Terms kept at most: those in the most abusive documents.
-TERMS = 5_000
 # Lengths of word beginnings that may become terms, for languages that inflect.
 STEMS = range(4, 9)
 # Abusive documents that must hold a term, and their least share of all that do.
 SUPPORT, PRECISION = 4, 0.95
 # Chance at most that a word without any bearing on abuse is found so telling.
 CHANCE = 1e-3
-# Least share of the abusive documents that hold a term. Copies of one document
-# share all their words, so in a large sample chance alone keeps too many.
-SPREAD = 0.01
+# The same for a term that tells by itself: small enough for all words of a sample together.
+SURE = 1e-9
 # Words, and steps of the automata, that a task remembers.
 REMEMBERED = 300_000
 # Letters of a term from which on one edit, and two, still match.
@@ -213,8 +211,9 @@ def _choose_terms(counts: dict[tuple[str, bool], tuple[int, int]], abusive: int,
 
 def fit_abuse(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> AbuseModel:
     """Learn the lexicon from ``labels.toxic`` (1 or 0) on at most ``per_class``
-    documents of each label.  Without abusive ones the lexicon is empty."""
-    sample = labelled_sample(docs, labels, "toxic", per_class)
+    documents of each label.  Without abusive ones the lexicon is empty.  Copies
+    count once, as they would make all of their words telling."""
+    sample = stored(labelled_sample(docs, labels, "toxic", per_class).distinct(), "labelled-texts")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of either label that hold each word and each word beginning."""
@@ -239,13 +238,13 @@ def fit_abuse(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Ab
         .agg(F.sum("abusive").alias("abusive"), F.sum("others").alias("others"))
     )
     telling = (F.col("abusive") >= SUPPORT) & (F.col("abusive") >= PRECISION * (F.col("abusive") + F.col("others")))
-    rows = counts.where((F.col("term") == "") | telling).orderBy((F.col("term") != ""), F.desc("abusive"), "term", "stem").limit(TERMS).collect()
+    rows = counts.where((F.col("term") == "") | telling).collect()
     sizes = next(((r["abusive"], r["others"]) for r in rows if not r["term"]), (0, 0))
     share = sizes[0] / max(1, sum(sizes))
     found = {
         (r["term"], r["stem"]): (r["abusive"], r["others"])
         for r in rows
-        if r["term"] and r["abusive"] >= SPREAD * sizes[0] and (share == 1 or _by_chance(r["abusive"], r["others"], share) <= CHANCE)
+        if r["term"] and (share == 1 or _by_chance(r["abusive"], r["others"], share) <= CHANCE)
     }
     lexicon = Lexicon(*_choose_terms(found, *sizes))
 
@@ -275,7 +274,15 @@ def fit_abuse(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> Ab
 
     seen = {r["label"]: r["count"] for r in sample.mapInArrow(without, "label int").groupBy("label").count().collect()}
     odds = math.log((seen.get(1, 0) + 0.5) / (sizes[0] + 1)) - math.log((seen.get(0, 0) + 0.5) / (sizes[1] + 1))
-    return replace(model, base=max(-6.0, min(-1.0, odds)))
+    # The most telling term always tells by itself.
+    strongest = max([*lexicon.words.values(), *lexicon.stems.values()], default=6.0)
+    base = max(-6.0, -0.9 * strongest, min(-1.0, odds))
+    # A term that no other document holds tells by itself, unless chance may explain it.
+    for (term, stem), (held, others) in found.items():
+        kept = lexicon.stems if stem else lexicon.words
+        if term in kept and not others and (share == 1 or _by_chance(held, others, share) <= SURE):
+            kept[term] = max(kept[term], 0.01 - base)
+    return replace(model, base=base)
 
 
 def abuse_scores(docs: DataFrame, model: AbuseModel) -> DataFrame:
