@@ -103,8 +103,10 @@ class ItemIndex:
         gap = 3 * max(len(words) for words, _ in self.items)
         bounds = np.cumsum([0, *(len(d) + gap for d in docs)])
         words = np.zeros(bounds[-1], np.int64)
+        inside = np.zeros(len(words), bool)
         for start, doc in zip(bounds, docs):
             words[start: start + len(doc)] = doc
+            inside[start: start + len(doc)] = True
         pairs = words[:-1] << 32 | words[1:]
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         known = np.concatenate([[0], np.cumsum((self.pairs[at] == pairs) if len(self.pairs) else np.zeros(len(pairs), bool))])
@@ -114,7 +116,7 @@ class ItemIndex:
             least = min(n - 1 - 2 * int(self.max_edits * n) for n in range(shortest, longest + 1))
             size = longest + int(self.max_edits * longest)
             last = np.minimum(np.arange(len(known)) + size, len(known) - 1)
-            starts = np.flatnonzero((known[last] - known >= max(1, least)) & (np.arange(len(known)) < len(words) - gap))
+            starts = np.flatnonzero((known[last] - known >= max(1, least)) & inside)
             if not len(starts):
                 continue
             for key, (table, members) in zip(self._keys(words, starts, name, shortest), keys):

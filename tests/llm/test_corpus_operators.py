@@ -108,6 +108,13 @@ def test_benchmark_leaks_with_edits_but_not_ordinary_text(spark, docs):
     assert len(pairs) >= 19 and set(pairs.values()) == {1}
 
 
+def test_a_leak_belongs_to_its_own_document():
+    items = [(k, prose(3000 + k, 5)) for k in range(400)]
+    texts = [t for _, item in items for t in ("clean words only", item)]
+    found = {(doc, item) for doc, item, *_ in decontamination.ItemIndex(items, 0.2, 5).search(texts)}
+    assert found == {(2 * k + 1, k) for k in range(400)}
+
+
 def test_token_files_round_trip(spark, docs, tokenizer, tmp_dir):
     from tokenizers import Tokenizer
 
