@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-# With a fifth of the words edited, walks agree in too few places for long keys:
-# many short keys find nearly all such windows, and every exact one.
-KEYS, PLACES = 40, 2
+# With a fifth of the words edited, walks agree in too few places for long keys.
+PLACES = 2
+# Share of the windows with as many edits as allowed that the keys must find,
+# and the made-up windows on which their number is tried out.
+RECALL, TRIALS = 0.99, 1000
 # Items of a benchmark searched for in one pass over the documents.
 BLOCK = 20_000
 # Characters of documents held as words at a time.
@@ -59,7 +62,8 @@ class ItemIndex:
             words = tuple(WORD.findall((text or "").lower()))
             if len(words) >= min_words:
                 texts[words].append(item_id)
-        self.vocabulary = {w: k + 1 for k, w in enumerate(sorted({w for words in texts for w in words}))}
+        # 0 stands between texts, and a walk would never move on from 1.
+        self.vocabulary = {w: k + 2 for k, w in enumerate(sorted({w for words in texts for w in words}))}
         self.items = [([self.vocabulary[w] for w in words], ids) for words, ids in texts.items()]
         # Pairs of neighbouring words in any item; the vocabulary stays far below 2**31.
         pairs = {a << 32 | b for words, _ in self.items for a, b in zip(words[:-1], words[1:])}
@@ -71,11 +75,11 @@ class ItemIndex:
         self.tables = {name: self._table(name, members) for name, members in self.classes.items()}
 
     def _keys(self, words: np.ndarray, starts: np.ndarray, name: int, shortest: int) -> Iterator[np.ndarray]:
-        """For each of the walks, a key of the window at each start."""
+        """For each of endless walks, a key of the window at each start."""
         random = np.random.default_rng(name)
         # A walk moves on at every second place, so these places stay in the item.
         length = max(PLACES, int(1.5 * shortest))
-        for _ in range(KEYS):
+        while True:
             odd = random.integers(1, 2**62, length) * 2 + 1
             sampled = set(random.choice(length, PLACES, replace=False).tolist())
             at, key = starts.copy(), np.zeros(len(starts), np.uint64)
@@ -87,12 +91,37 @@ class ItemIndex:
                 at += ((word * np.uint64(odd[place])) >> np.uint64(63)).astype(np.int64)
             yield key
 
+    def _enough(self, name: int, shortest: int, longest: int) -> int:
+        """The number of keys that finds ``RECALL`` of the windows with the most edits:
+        words replaced, left out or put in, a third of the windows each."""
+        allowed = lambda n: min(int(self.max_edits * n), n // 2)
+        size = max(range(shortest, longest + 1), key=lambda n: allowed(n) / n)
+        random = np.random.default_rng(size)
+        items = random.integers(2, 2**30, (TRIALS, 3 * longest))
+        items[:, size:] = 0
+        windows = random.integers(2**30, 2**31, items.shape)
+        for k, (item, window) in enumerate(zip(items[:, :size], windows)):
+            places = random.choice(size, allowed(size), replace=False)
+            if k % 3 == 0:
+                window[:size] = np.where(np.isin(np.arange(size), places), window[:size], item)
+            elif k % 3 == 1:
+                window[: size - len(places)] = np.delete(item, places)
+            else:
+                window[: size + len(places)] = np.insert(item, places, window[-len(places):] if len(places) else [])
+        starts = np.arange(2 * TRIALS) * 3 * longest
+        found = np.zeros(TRIALS, bool)
+        for count, key in enumerate(self._keys(np.concatenate([items, windows]).ravel(), starts, name, shortest), 1):
+            found |= key[:TRIALS] == key[TRIALS:]
+            if found.mean() >= RECALL:
+                return count
+
     def _table(self, name: int, members: list[int]) -> tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]:
         lengths = [len(self.items[k][0]) for k in members]
         pad = [0] * (2 * max(lengths))
         words = np.array([w for k in members for w in [*self.items[k][0], *pad]], np.int64)
         starts = np.cumsum([0, *(n + len(pad) for n in lengths[:-1])])
-        order = [(np.argsort(key, kind="stable"), key) for key in self._keys(words, starts, name, min(lengths))]
+        count = self._enough(name, min(lengths), max(lengths))
+        order = [(np.argsort(key, kind="stable"), key) for key in islice(self._keys(words, starts, name, min(lengths)), count)]
         return min(lengths), max(lengths), [(key[o], np.array(members)[o]) for o, key in order]
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -105,7 +134,9 @@ class ItemIndex:
         words = np.zeros(bounds[-1], np.int64)
         inside = np.zeros(len(words), bool)
         for start, doc in zip(bounds, docs):
-            words[start: start + len(doc)] = doc
+            # Each word that no item has gets a number of its own, so that walks leave it too.
+            row = np.array(doc, np.int64)
+            words[start: start + len(doc)] = np.where(row > 0, row, len(self.vocabulary) + 2 + np.arange(len(row)))
             inside[start: start + len(doc)] = True
         pairs = words[:-1] << 32 | words[1:]
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
@@ -119,7 +150,7 @@ class ItemIndex:
             starts = np.flatnonzero((known[last] - known >= max(1, least)) & inside)
             if not len(starts):
                 continue
-            for key, (table, members) in zip(self._keys(words, starts, name, shortest), keys):
+            for key, (table, members) in zip(islice(self._keys(words, starts, name, shortest), len(keys)), keys):
                 low, high = np.searchsorted(table, key), np.searchsorted(table, key, "right")
                 for k in np.flatnonzero(high > low):
                     for member in members[low[k]: high[k]]:

@@ -108,6 +108,19 @@ def test_benchmark_leaks_with_edits_but_not_ordinary_text(spark, docs):
     assert len(pairs) >= 19 and set(pairs.values()) == {1}
 
 
+def test_leaks_with_a_fifth_of_new_words_are_found():
+    r = random.Random(4)
+    items = [(k, prose(2000 + k, 25)) for k in range(300)]
+    texts = []
+    for k, text in items:
+        words = text.split()
+        for place in r.sample(range(25), 5):
+            words[place] = f"novel{k}x{place}"
+        texts.append(f"before it {' '.join(words)} and after")
+    found = {(doc, item) for doc, item, *_ in decontamination.ItemIndex(items, 0.2, 5).search(texts)}
+    assert len(found & {(k, k) for k in range(300)}) >= 0.97 * 300
+
+
 def test_a_leak_belongs_to_its_own_document():
     items = [(k, prose(3000 + k, 5)) for k in range(400)]
     texts = [t for _, item in items for t in ("clean words only", item)]
