@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import decontamination, language_model, line_dedup, near_duplicates, nearest, packing, quality, sharding, token_files, toxicity
+from revlake.llm import decontamination, language_model, line_dedup, near_duplicates, nearest, packing, quality, sharding, shingle_overlap, token_files, toxicity
 from revlake.llm.labelled import fold
 from revlake.llm.storage import table
 from revlake.session import scratch_dir
@@ -80,3 +80,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     scores = toxicity.abuse_scores(docs, toxicity.fit_abuse(docs, labels.where(fold() != 0)))
     return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 4-word shingles and its group of documents that share 85% of them."""
+    return shingle_overlap.overlap_groups(table(spark, folder, "documents"), shingle=4, percent=85)
