@@ -32,6 +32,7 @@ BLOCK = 512  # documents that share inverted lists
 VISITORS = 2048  # documents that one task looks up in a block
 IDS_TO_ALL = 1_000_000  # document ids (8 MB) that may be sent to every executor
 LOW = 1 << 62  # hashes below this, a quarter, decide which documents are set aside
+DROPPED_BITS = 14  # of those hashes; two that then agree only keep a document in
 LONG_LISTS = 0.05  # DivideSkip's share: a larger one leaves more lists to merge
 
 
@@ -57,7 +58,7 @@ def _summaries(shingle: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(x.as_buffer() and x.as_buffer().to_pybytes(), shingle) for x in batch.column(1)]
-            low = [s[: np.searchsorted(s, np.uint64(LOW))].view(np.int64) for s in sets]
+            low = [s[: np.searchsorted(s, np.uint64(LOW))].view(np.int64) >> DROPPED_BITS for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(map(len, sets), pa.int64()),
@@ -168,10 +169,15 @@ def _possible(sets: DataFrame, percent: int) -> DataFrame:
 def _rare_shared(members: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``block``, ``hash`` for each document's rarest shingles, of which two partners have one in common."""
     each = members.select("doc_id", "block", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
-    ranked = each.join(each.groupBy("hash").agg(F.count("*").alias("sets")), "hash").withColumn(
-        "rank", F.expr("row_number() over (partition by doc_id order by sets, hash)")
+    common = each.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = each.join(common, "hash").withColumns(
+        {
+            "rank": F.expr("row_number() over (partition by doc_id order by sets, hash)"),
+            "shared": F.expr("count(*) over (partition by doc_id)"),
+        }
     )
-    return ranked.where(f"sets > 1 and rank <= n - ({percent} * n + 99) div 100 + 1").select("doc_id", "block", "hash", "n")
+    # A document's other shingles are rarer still, and so take the first ranks.
+    return ranked.where(f"rank <= shared - ({percent} * n + 99) div 100 + 1").select("doc_id", "block", "hash", "n")
 
 
 def overlap_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
