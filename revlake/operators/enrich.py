@@ -168,9 +168,11 @@ def rating_features(df: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_features(df: DataFrame, lexicon: DataFrame, weights: SE.EnsembleWeights = SE.EnsembleWeights()) -> DataFrame:
-    """The seven lexicon scores of ``text`` and the ensemble columns."""
-    return SE.ensemble(SE.score_text(df, lexicon, "text"), weights)
+def sentiment_features(
+    df: DataFrame, lexicon: DataFrame, weights: SE.EnsembleWeights = SE.EnsembleWeights(), text: str = "text"
+) -> DataFrame:
+    """The seven lexicon scores of the column ``text`` and the ensemble columns."""
+    return SE.ensemble(SE.score_text(df, lexicon, text), weights)
 
 
 def rating_alignment(df: DataFrame) -> DataFrame:
@@ -241,8 +243,10 @@ def stamp_lineage(df: DataFrame, run: RunInfo) -> DataFrame:
     )
 
 
-def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunInfo = RunInfo()) -> DataFrame:
-    """The 72-column enriched review fact, in declared column order.
+def gold_fact(
+    reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunInfo = RunInfo(), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The 72-column enriched review fact, in declared column order, with the columns ``keep`` behind.
 
     ``reviews`` holds raw review columns (Silver rows do too); ``meta`` is raw
     product metadata, reduced here to one row per key and matched on the
@@ -250,7 +254,7 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
     """
     raw_cols = ["user_id", "parent_asin", "asin", "timestamp", "title", "text", "rating", "overall",
                 "helpful_vote", "helpful_votes", "total_votes", "verified_purchase"]
-    base = reviews.select(*[c for c in raw_cols if c in reviews.columns])
+    base = reviews.select(*[c for c in raw_cols if c in reviews.columns], *keep)
     for name in raw_cols:
         if name not in base.columns:
             dtype = schemas.RAW_REVIEWS[name].dataType
@@ -268,7 +272,7 @@ def gold_fact(reviews: DataFrame, meta: DataFrame, lexicon: DataFrame, run: RunI
         .transform(quality_features)
         .transform(lambda d: stamp_lineage(d, run))
     )
-    return enriched.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.GOLD_FACT.fields])
+    return enriched.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.GOLD_FACT.fields], *keep)
 
 
 # Reference SQL (DuckDB) of the per-review queries over the raw tables.

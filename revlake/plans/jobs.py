@@ -17,14 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from revlake.functions import scalars as S
 from revlake.operators import dashboards as D
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators.enrich import RunInfo, gold_fact
-from revlake.operators.silver import ROW_KEY, bronze_to_silver, clean_reviews, drop_repeat_reviews, merge_reviews, silver_view
+from revlake.operators.silver import bronze_to_silver, merge_reviews, silver_view
 from revlake.session import configure
 from revlake.sources import readers, schemas, sinks
 from revlake.sources.versions import RunLease, current_folders, publish_folders
@@ -170,11 +169,12 @@ def build_gold_marts(
     spark: SparkSession,
     silver: DataFrame,
     marts_root: str,
-    database: str = "gold",
+    database: str | None = "gold",
     overwrite: bool = False,
 ) -> DataFrame:
     """Write the seven marts, register each as ``database.ext_gold_<mart>``
-    and publish ``database.gold_<mart>`` views over them.
+    and publish ``database.gold_<mart>`` views over them; only write them
+    without a database.
 
     A mart whose folder already holds data is left unchanged unless
     ``overwrite``; the other marts are still written, and the job then raises
@@ -198,15 +198,21 @@ def build_gold_marts(
         results = list(pool.map(write, MT.build_marts(view).items()))
     written = {name: path for name, path in results if path is not None}
     refused = [name for name, path in results if path is None]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, path in written.items():
-        sinks.register_table(spark, f"{database}.ext_gold_{name}", path)
-    sinks.publish_table_views(spark, {f"gold_{n}": f"{database}.ext_gold_{n}" for n in written}, database)
+    if database:
+        register_marts(spark, written, database)
     if refused:
         raise MartExists(f"mart folders already hold data: {', '.join(refused)}")
     return count_report(spark, "mart", written)
 
 
+def register_marts(spark: SparkSession, folders: dict[str, str], database: str) -> None:
+    """Register written marts as tables and publish the views over them."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, path in folders.items():
+        sinks.register_table(spark, f"{database}.ext_gold_{name}", path)
+    sinks.publish_table_views(spark, {f"gold_{n}": f"{database}.ext_gold_{n}" for n in folders}, database)
+
+
 # Dashboards.
 
 SMOKE_QUERIES = {
@@ -327,62 +333,6 @@ def upsert_reviews(
     return _keyed(deliveries, buckets).drop("bucket") if table is None else table
 
 
-# Incremental refresh of the yearly summary mart.
-
-def write_year_summary(silver: DataFrame, mart_path: str) -> None:
-    MT.year_summary(silver_view(silver)).write.mode("overwrite").partitionBy("year").parquet(mart_path)
-
-
-def write_keyed_silver(spark: SparkSession, reviews: DataFrame, meta: DataFrame, silver_path: str) -> None:
-    """Silver that also keeps the key of each raw review, so that later
-    landings know which of their reviews are already in."""
-    configure(spark)
-    write_partitioned(clean_reviews(drop_repeat_reviews(reviews), meta, keep=ROW_KEY), silver_path, "review_year")
-
-
-def refresh_year_summary(spark: SparkSession, silver_path: str, mart_path: str, landing: DataFrame, meta: DataFrame, work_path: str) -> DataFrame:
-    """Fold a new landing into keyed Silver and rewrite only the touched years.
-
-    Repeats are decided on the key of the raw row, which Silver rows carry
-    (``write_keyed_silver``): reviews may differ in columns that Silver drops.
-    Equal reviews have equal times, so only the years that the landing touches
-    are read, by partition pruning.  Those Silver partitions and the mart's
-    are rewritten; untouched years keep their stored files.  Returns the
-    refreshed mart.
-    """
-    configure(spark)
-    landed = f"{work_path.rstrip('/')}/landed"
-    write_keyed_silver(spark, landing, meta, landed)
-    keyed = StructType([*schemas.SILVER.fields, *[StructField(k, LongType()) for k in ROW_KEY]])
-    new_rows = spark.read.schema(keyed).parquet(landed)
-    touched = [r["review_year"] for r in new_rows.select("review_year").distinct().collect()]
-    known = [y for y in touched if y is not None]
-    in_touched = F.col("review_year").isin(known) if known else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col("review_year").isNull()
-    old_rows = spark.read.schema(keyed).parquet(silver_path).where(in_touched)
-    staging = f"{work_path.rstrip('/')}/silver-touched"
-    combined = old_rows.unionByName(new_rows.join(old_rows.select(*ROW_KEY), list(ROW_KEY), "left_anti"))
-    write_partitioned(combined, staging, "review_year")
-    refreshed = spark.read.schema(keyed).parquet(staging)
-    refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("review_year").parquet(silver_path)
-    (
-        MT.year_summary(silver_view(refreshed))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(mart_path)
-    )
-    return read_year_summary(spark, mart_path)
-
-
-def read_year_summary(spark: SparkSession, mart_path: str) -> DataFrame:
-    df = spark.read.parquet(mart_path)
-    return df.select(
-        F.col("year").cast("int").alias("year"), "reviews_cnt", "avg_rating", "positive_pct", "negative_pct", "pct_verified"
-    )
-
-
 # Daily refresh.
 
 @dataclass
@@ -438,7 +388,7 @@ def daily_refresh(
         "gold_fact": f"{root}/gold_fact",
     }
     marts_root = f"{root}/marts"
-    with RunLease(spark, base, owner):
+    with RunLease(spark, base, owner) as lease:
         run_stage("ingest_bronze", lambda: ingest_bronze(spark, reviews_path, meta_path, f"{root}/bronze"), retries)
         bronze_reviews = lambda: spark.read.schema(schemas.RAW_REVIEWS).parquet(paths["bronze_reviews"])
         bronze_meta = lambda: spark.read.schema(schemas.RAW_PRODUCT_META).parquet(paths["bronze_product_meta"])
@@ -450,10 +400,13 @@ def daily_refresh(
         )
         run_stage(
             "build_gold_marts",
-            lambda: build_gold_marts(spark, readers.silver_table(spark, paths["silver"]), marts_root, overwrite=True),
+            lambda: build_gold_marts(spark, readers.silver_table(spark, paths["silver"]), marts_root, None, overwrite=True),
             retries,
         )
-        publish_folders(spark, base, paths | {name: f"{marts_root}/{name}" for name in MT.MART_NAMES})
+        marts = {name: f"{marts_root}/{name}" for name in MT.MART_NAMES}
+        lease.publish(paths | marts)
+        # Only complete runs reach the views.
+        run_stage("register_marts", lambda: register_marts(spark, marts, "gold"), retries)
     return count_report(spark, "table", daily_tables(spark, base))
 
 
@@ -462,6 +415,50 @@ def daily_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return current_folders(spark, root.rstrip("/"))
 
 
+def erase_reviewers(spark: SparkSession, root: str, reviewers: DataFrame, owner: str | None = None) -> DataFrame:
+    """Erase every review of the listed reviewers (``user_id``) from the daily tables.
+
+    Bronze, Silver and the Gold fact are written without them and the marts are
+    built from what is left, all in a new run folder that readers turn to in one
+    step.  After a stop, running it again completes the erasure.  Ids are
+    compared exactly; reviews without one stay.  The folders of earlier runs
+    still hold the erased reviews until whoever keeps the storage removes them;
+    ``unused_runs`` lists them.  Returns the rows of each table before and after.
+    """
+    configure(spark)
+    base = root.rstrip("/")
+    listed = reviewers.select("user_id").where("user_id is not null").distinct()
+    with RunLease(spark, base, owner) as lease:
+        before = daily_tables(spark, base)
+        bronze = spark.read.schema(schemas.RAW_REVIEWS).parquet(before["bronze_reviews"])
+        after = before
+        if not bronze.join(listed, "user_id", "left_semi").isEmpty():
+            run = f"{base}/runs/{uuid.uuid4().hex}"
+            after = {name: f"{run}/{name}" for name in before}
+            columns = bronze.columns
+            bronze.join(listed, "user_id", "left_anti").select(*columns).write.parquet(after["bronze_reviews"])
+            spark.read.parquet(before["bronze_product_meta"]).write.parquet(after["bronze_product_meta"])
+            silver = readers.silver_table(spark, before["silver"]).join(listed, "user_id", "left_anti")
+            write_partitioned(silver.select(*schemas.SILVER.fieldNames()), after["silver"], "review_year")
+            fact = readers.gold_reviews(spark, before["gold_fact"])
+            fact = fact.join(listed, fact["reviewer_id"] == listed["user_id"], "left_anti")
+            write_partitioned(fact, after["gold_fact"], "review_year")
+            build_gold_marts(spark, readers.silver_table(spark, after["silver"]), run, None, overwrite=True)
+            lease.publish(after)
+        register_marts(spark, {name: after[name] for name in MT.MART_NAMES}, "gold")
+    names = ["bronze_reviews", "silver", "gold_fact"]
+    old, new = (count_report(spark, "table", {n: folders[n] for n in names}) for folders in (before, after))
+    return old.withColumnRenamed("rows", "rows_before").join(new.withColumnRenamed("rows", "rows_after"), "table")
+
+
+def unused_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run folders under ``root`` that no daily table uses: earlier runs and stopped ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/runs")
+    runs = [f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    used = set(daily_tables(spark, root).values())
+    return [f"{path}/{r}" for r in sorted(runs) if not any(f"/runs/{r}/" in folder for folder in used)]
+
+
 # Reference SQL (DuckDB) of the job reports and the upsert result.
 
 def _count(name_col: str, name: str, sql: str) -> str:

@@ -20,7 +20,7 @@ from revlake.operators import profiling as PR
 from revlake.operators import sentiment as SE
 from revlake.operators.silver import bronze_to_silver as _bronze_to_silver
 from revlake.operators.silver import silver_view as _silver_view
-from revlake.plans import jobs
+from revlake.plans import incremental, jobs
 from revlake.session import configure, scratch_dir
 from revlake.sources import readers, tables
 
@@ -343,8 +343,8 @@ def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
-    """Build Silver and the yearly mart from reviews landed before ``cutoff``
-    (default: the median landing time), then fold in the rest."""
+    """The yearly summary over the reviews landed before ``cutoff`` (default:
+    the median landing time), refreshed by the landing of the rest."""
     reviews, meta = _raw(spark, root)
     if cutoff is None:
         median = reviews.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("m")).first()["m"]
@@ -352,11 +352,20 @@ def incremental_mart_refresh(spark: SparkSession, root: str, cutoff: str | None
     else:
         cut = F.lit(cutoff).cast("timestamp")
     work = scratch_dir(spark, "incremental")
-    earlier = reviews.where(F.col("landed_at") < cut)
-    later = reviews.where(F.col("landed_at") >= cut)
-    jobs.write_keyed_silver(spark, earlier, meta, f"{work}/silver")
-    jobs.write_year_summary(readers.silver_table(spark, f"{work}/silver"), f"{work}/year_summary")
-    return jobs.refresh_year_summary(spark, f"{work}/silver", f"{work}/year_summary", later, meta, f"{work}/work")
+    for landing in (reviews.where(F.col("landed_at") < cut), reviews.where(F.col("landed_at") >= cut)):
+        incremental.refresh_gold_marts(spark, work, landing, meta, ("year_summary",))
+    return incremental.stored_marts(spark, work, ("year_summary",))["year_summary"]
+
+
+def refresh_gold_marts(spark: SparkSession, root: str, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
+    """All marts over the reviews landed before ``cutoff``, refreshed by the
+    landing of the rest: rows per mart and year, and the years computed anew."""
+    reviews, meta = _raw(spark, root)
+    cut = F.lit(cutoff).cast("timestamp")
+    work = scratch_dir(spark, "mart-refresh")
+    for landing in (reviews.where(F.col("landed_at") < cut), reviews.where(F.col("landed_at") >= cut)):
+        touched = incremental.refresh_gold_marts(spark, work, landing, meta, database="gold")
+    return incremental.mart_rows_by_year(spark, work, touched)
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

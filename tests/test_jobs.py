@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators.silver import bronze_to_silver, silver_view
+from revlake.plans import incremental as IC
 from revlake.plans import jobs as J
 from revlake.plans import queries as Q
 from revlake.sources import readers, schemas, sinks, tables
@@ -204,9 +205,9 @@ def test_incremental_refresh_keeps_reviews_that_differ_only_in_dropped_columns(s
     old = rows(review("[]", 5.0), review("[1]", 5.0), review("[]", 6.0))
     new = rows(review("[2]", 5.0), review("[]", 7.0), review("[]", 5.0))
     meta = spark.createDataFrame([], schemas.RAW_PRODUCT_META)
-    J.write_keyed_silver(spark, old, meta, f"{tmp_dir}/silver")
-    J.write_year_summary(J.readers.silver_table(spark, f"{tmp_dir}/silver"), f"{tmp_dir}/mart")
-    got = J.refresh_year_summary(spark, f"{tmp_dir}/silver", f"{tmp_dir}/mart", new, meta, f"{tmp_dir}/work")
+    for landing in (old, new):
+        IC.refresh_gold_marts(spark, tmp_dir, landing, meta, ("year_summary",))
+    got = IC.stored_marts(spark, tmp_dir, ("year_summary",))["year_summary"]
     assert [r.reviews_cnt for r in got.collect()] == [5]
 
 
