@@ -378,6 +378,12 @@ def intensity_rollup_weighted(gold: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARD_NAMES = (
+    "executive_dashboard", "product_performance_dashboard", "sentiment_analysis_dashboard", "sentiment_intensity_dashboard",
+    "time_trends_dashboard", "historical_recent_dashboard", "covid_impact_dashboard",
+)
+
+
 def build_dashboards(gold: DataFrame) -> dict[str, DataFrame]:
     """The seven dashboard views by name, roll-ups built on their lower view."""
     sentiment = sentiment_analysis_dashboard(gold)

@@ -35,6 +35,27 @@ def duplicate_product_keys(meta: DataFrame, key: str = "parent_asin") -> DataFra
     return per_key.where(F.col("meta_rows") > 1).select(key, "meta_rows", "versions")
 
 
+# The dashboard view that only counts reviews of a known product key.
+IDENTIFIED_VIEW = "product_performance_dashboard"
+
+
+def dashboard_freshness(gold: DataFrame, views: tuple[str, ...]) -> DataFrame:
+    """Per dashboard view the latest review date and scorer run behind it, and the days it lags."""
+    dated = F.col("review_year").isNotNull()
+    identified = F.coalesce(F.rtrim("asin_unified") != "", F.lit(False))
+
+    def behind(counted) -> F.Column:
+        stamp = F.when(counted, F.struct("processed_timestamp", "processing_batch_id"))
+        return F.struct(F.max(F.when(counted, F.col("review_date"))).alias("day"), F.max(stamp).alias("run"))
+
+    found = gold.agg(behind(dated).alias("all"), behind(dated & identified).alias("named"), F.max("review_date").alias("latest"))
+    named = F.array(*[F.struct(F.lit(f"v_{v}").alias("view"), F.col("named" if v == IDENTIFIED_VIEW else "all").alias("x")) for v in views])
+    return found.select("latest", F.inline(named)).select(
+        "view", F.col("x.day").alias("latest_review_date"), F.col("x.run.processed_timestamp").alias("last_processed"),
+        F.col("x.run.processing_batch_id").alias("last_batch_id"), F.datediff("latest", "x.day").alias("days_behind"),
+    )
+
+
 def review_reasons(reviews: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules a raw review breaks, in a fixed order."""
     rating = F.coalesce("rating", "overall")
@@ -192,3 +213,20 @@ FROM (
     FROM sv
 ) WHERE rk <= 5
 """
+
+
+def _freshness_sql() -> str:
+    from revlake.operators.dashboards import DASHBOARD_NAMES
+
+    dated = "review_year IS NOT NULL"
+    rows = {v: dated + (" AND rtrim(asin_unified) <> ''" if v == IDENTIFIED_VIEW else "") for v in DASHBOARD_NAMES}
+    return "\nUNION ALL\n".join(
+        f"""SELECT 'v_{view}' AS view, max(review_date) AS latest_review_date, max(processed_timestamp) AS last_processed,
+       max({{'t': processed_timestamp, 'b': processing_batch_id}}).b AS last_batch_id,
+       CAST((SELECT max(review_date) FROM review_facts) - max(review_date) AS INTEGER) AS days_behind
+FROM review_facts WHERE {condition}"""
+        for view, condition in rows.items()
+    )
+
+
+DASHBOARD_FRESHNESS_SQL = _freshness_sql()

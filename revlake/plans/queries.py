@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlake.functions.scalars import review_id
 from revlake.operators import dashboards as D
 from revlake.operators import enrich as E
-from revlake.operators import insights
+from revlake.operators import insights, opinions, rating_model, repair, reviewers
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators import sentiment as SE
@@ -409,3 +409,43 @@ def verified_gap_by_category(spark: SparkSession, root: str) -> DataFrame:
 def repeat_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
     reviews, _ = _raw(spark, root)
     return insights.repeat_delivery_profile(reviews)
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return opinions.complaint_words(gold(spark, root))
+
+
+def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return opinions.scorer_agreement(gold(spark, root), _lexicon(spark, root))
+
+
+def dashboard_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return PR.dashboard_freshness(gold(spark, root), D.DASHBOARD_NAMES)
+
+
+def copied_review_rings(spark: SparkSession, root: str) -> DataFrame:
+    reviews, _ = _raw(spark, root)
+    return reviewers.copied_review_rings(reviews)
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    reviews, _ = _raw(spark, root)
+    return reviewers.related_products(reviews)
+
+
+def repair_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired review table, written whole; its changed rows."""
+    reviews, meta = _raw(spark, root)
+    path = scratch_dir(spark, "repaired")
+    repair.repaired_reviews(reviews, meta).write.parquet(path)
+    changed = spark.read.parquet(path).where("key_repaired or time_repaired")
+    return changed.select("review_id", "parent_asin", "timestamp", "key_repaired", "time_repaired")
+
+
+def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out reviews rated by a model that learnt from all others."""
+    reviews, _ = _raw(spark, root)
+    rows, path = rating_model.labelled_reviews(reviews), scratch_dir(spark, "rating-model")
+    rating_model.train_rating_model(rows.where(~rating_model.held_out()), path)
+    rated = rating_model.rate_texts(rows.where(rating_model.held_out()), path)
+    return rated.select("review_id", "label", "positive_probability", "prediction")

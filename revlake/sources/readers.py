@@ -60,6 +60,14 @@ def scan_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(scan_parquet(spark, path), schema)
 
 
+def mixed_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver files of any writer and age under ``path``, as Silver rows.
+
+    Columns are found by name; one that a file or every file lacks is NULL.
+    """
+    return scan_typed(spark, path, schemas.SILVER)
+
+
 def gold_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The Gold review fact under its 72 declared columns, unfiltered."""
     return conform(spark.read.format(fmt).load(path), schemas.GOLD_FACT)

@@ -13,6 +13,9 @@ from revlake.operators import profiling as PR
 from revlake.operators import sentiment as SE
 from revlake.operators import insights as IN
 from revlake.operators import marts as MT
+from revlake.operators import opinions as OP
+from revlake.operators import repair as RP
+from revlake.operators import reviewers as RV
 from revlake.operators import silver_sql as SQ
 from revlake.plans import jobs as J
 from revlake.plans import queries as Q
@@ -75,6 +78,12 @@ CASES = [
     (Q.top_reviews_per_product, PR.TOP_REVIEWS_PER_PRODUCT_SQL),
     (Q.merge_reviews_metadata_csv, J.MERGE_REVIEWS_METADATA_CSV_SQL),
     (Q.load_merged_csv, J.LOAD_MERGED_CSV_SQL),
+    (Q.complaint_words, OP.COMPLAINT_WORDS_SQL),
+    (Q.scorer_agreement, OP.SCORER_AGREEMENT_SQL),
+    (Q.dashboard_freshness, PR.DASHBOARD_FRESHNESS_SQL),
+    (Q.copied_review_rings, RV.COPIED_REVIEW_RINGS_SQL),
+    (Q.related_products, RV.RELATED_PRODUCTS_SQL),
+    (Q.repair_reviews, RP.REPAIR_REVIEWS_SQL),
 ]
 
 
