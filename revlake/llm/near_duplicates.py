@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.components import connected_components, star_edges
-from revlake.llm.storage import stored
+from revlake.llm.components import star_edges
+from revlake.operators.graph import connected_components
+from revlake.session import stored
 
 HASH_SEED = 42
 # Parts of 16 bits whose population counts place a fingerprint; a count takes

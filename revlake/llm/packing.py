@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.storage import stored
+from revlake.session import stored
 from revlake.llm.tokens import encoder
 
 SEQUENCE = 2048
@@ -42,16 +42,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
     end = np.array([end_id], "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer).encode
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
+            at = 0
+            for texts in encoder(tokenizer).encode(batch.column(1)):
                 rows, ids = [], []
-                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1)):
-                    doc = np.concatenate([encode_text(text.as_py()), end])
+                for doc_id, text in zip(batch.column(0).slice(at, len(texts)).to_pylist(), texts):
+                    doc = np.concatenate([text, end])
                     ids.append(doc)
                     cuts = [0, *range(len(doc) % sequence or sequence, len(doc) + 1, sequence)] if len(doc) > sequence else [0, len(doc)]
                     rows += [(doc_id, k, a, b - a) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
+                at += len(texts)
                 doc_ids, piece, begin, length = zip(*rows)
                 bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

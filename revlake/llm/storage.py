@@ -1,22 +1,9 @@
-"""Tables that a job writes between its steps, in the folder all executors share."""
+"""Tables of a folder, by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.session import scratch_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to the shared scratch folder and read back.
-
-    This cuts the lineage: a lost executor costs its own tasks only, and later
-    steps don't repeat the work behind ``df``.
-    """
-    path = scratch_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

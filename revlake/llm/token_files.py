@@ -19,8 +19,6 @@ from revlake.llm.tokens import encoder
 
 SCHEMA = "doc_id long, part int, first long, n_tokens long, ids array<int>"
 END_ID = 1
-# ids held before a batch is passed on.
-BATCH_IDS = 1 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -39,14 +37,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         from pyspark import TaskContext
 
         part, first = TaskContext.get().partitionId(), 0
-        encode_text = encoder(tokenizer).encode
         for batch in batches:
             start = 0
-            while start < batch.num_rows:
-                ids, held = [], 0
-                while start + len(ids) < batch.num_rows and held < BATCH_IDS:
-                    ids.append(np.concatenate([encode_text(batch.column(1)[start + len(ids)].as_py()), end]))
-                    held += len(ids[-1])
+            for texts in encoder(tokenizer).encode(batch.column(1)):
+                ids = [np.concatenate([x, end]) for x in texts]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays(
@@ -59,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     ],
                     ["doc_id", "part", "first", "n_tokens", "ids"],
                 )
-                first += held
+                first += int(bounds[-1])
                 start += len(ids)
 
     (

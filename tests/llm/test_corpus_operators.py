@@ -9,13 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revlake.llm import decontamination, language_model, line_dedup, near_duplicates, nearest, packing, quality, sharding, token_files, toxicity
-from revlake.llm.components import connected_components
+from revlake.operators.graph import connected_components
 from revlake.llm.tokens import PieceEncoder
 
 WORDS = "river stone cloud meadow lantern window bridge garden thunder copper velvet harbor willow ember frost".split()
@@ -132,7 +133,6 @@ def test_token_files_round_trip(spark, docs, tokenizer, tmp_dir):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     token_files.write_token_files(docs, f"{tmp_dir}/ids", tokenizer)
     found = {r.doc_id: r for r in token_files.read_token_files(spark, f"{tmp_dir}/ids").collect()}
     sums = {r.doc_id: r.ids_crc32 for r in token_files.with_checksums(token_files.read_token_files(spark, f"{tmp_dir}/ids")).collect()}
@@ -150,12 +150,12 @@ def test_pieces_encode_like_whole_texts(name):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     r = random.Random(7)
-    odd = ["".join(r.choice(" \t\n\r\x1c\x85\xa0abAB'sdt12.,!́ßİⅧ<|_-　") for _ in range(40)) for _ in range(3000)]
-    pieces = PieceEncoder(path)
-    for text, whole in zip(odd, plain.encode_batch(odd, add_special_tokens=False)):
-        assert pieces.encode(text).tolist() == whole.ids, repr(text)
+    odd = [None, "", "a<|endoftext|> b"] + ["".join(r.choice(" \t\n\r\x1c\x85\xa0abAB'sdt12.,!́ßİⅧ<|_-　") for _ in range(40)) for _ in range(3000)]
+    # A slice, as Spark's batches may be.
+    found = [ids for some in PieceEncoder(path).encode(pa.array(["x", *odd])[1:]) for ids in some]
+    for text, ids, whole in zip(odd, found, plain.encode_batch([t or "" for t in odd], add_special_tokens=False), strict=True):
+        assert ids.tolist() == whole.ids, repr(text)
 
 
 def test_packing_keeps_every_token_in_few_sequences(docs, tokenizer):
