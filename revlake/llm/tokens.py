@@ -16,9 +16,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-TEXT_BYTES = 4 << 20  # of texts cut at a time
-# Pieces remembered in each of two generations, about 50 MB; the older one goes when the newer is full.
-REMEMBERED = 300_000
+TEXT_BYTES = 8 << 20  # of texts cut at a time
+# Pieces remembered in each of two generations, about 80 MB; the older one goes when the newer is full.
+REMEMBERED = 450_000
 # What may stand between pieces that are encoded together: one token that no piece holds.
 BETWEEN = ("\n", " \x01 ")
 # White space beyond ASCII and names of special tokens: such texts are encoded as they are.
@@ -117,11 +117,12 @@ class PieceEncoder:
         buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
         encoded = self._pieces(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded)) // 4
         which = pieces.indices.to_numpy()
         length = sizes[which]
-        ends = np.cumsum(length)
-        place = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - length), length) + np.arange(ends[-1])
+        ends = np.cumsum(length, dtype=np.int32)
+        place = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[which] - (ends - length), length)
+        place += np.arange(ends[-1], dtype=np.int32)
         ids = np.frombuffer(b"".join(encoded), "<u4")[place]
         cuts = np.concatenate([[0], ends])[np.searchsorted(starts, bounds)]
         out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
