@@ -20,7 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+# Scripts written without spaces, of which each character counts as a word: Thai to
+# Tibetan, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0fff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+# Longer items are searched for in parts of about this length.
+PART = 50
 # With a fifth of the words edited, walks agree in too few places for long keys.
 PLACES = 2
 # Share of the windows with as many edits as allowed that the keys must find,
@@ -60,20 +65,51 @@ class ItemIndex:
         texts = defaultdict(list)
         for item_id, text in items:
             words = tuple(WORD.findall((text or "").lower()))
-            if len(words) >= min_words:
+            if words:
                 texts[words].append(item_id)
         # 0 stands between texts, and a walk would never move on from 1.
         self.vocabulary = {w: k + 2 for k, w in enumerate(sorted({w for words in texts for w in words}))}
         self.items = [([self.vocabulary[w] for w in words], ids) for words, ids in texts.items()]
+        self.short = self._short([k for k, (words, _) in enumerate(self.items) if len(words) < min_words])
+        # An item with few enough edits has a part with few enough edits.
+        self.parts = []
+        for k, (words, _) in enumerate(self.items):
+            if len(words) >= min_words:
+                cuts = np.linspace(0, len(words), max(1, round(len(words) / PART)) + 1).astype(int).tolist()
+                self.parts += [(k, a, words[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
         # Pairs of neighbouring words in any item; the vocabulary stays far below 2**31.
-        pairs = {a << 32 | b for words, _ in self.items for a, b in zip(words[:-1], words[1:])}
+        pairs = {a << 32 | b for _, _, words in self.parts for a, b in zip(words[:-1], words[1:])}
         self.pairs = np.array(sorted(pairs), np.int64)
-        # Items of about the same length share windows.
+        # Parts of about the same length share windows.
         self.classes = defaultdict(list)
-        for k, (words, _) in enumerate(self.items):
+        for k, (_, _, words) in enumerate(self.parts):
             self.classes[int(np.log(len(words)) / np.log(1.25))].append(k)
         self.tables = {name: self._table(name, members) for name, members in self.classes.items()}
 
+    def _short(self, members: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By length, sorted hashes and numbers of the items that are only searched for word by word."""
+        tables = {}
+        for size in {len(self.items[k][0]) for k in members}:
+            same = np.array([k for k in members if len(self.items[k][0]) == size])
+            hashes = _hashes(np.array([self.items[k][0] for k in same]).ravel(), size)[::size]
+            order = np.argsort(hashes, kind="stable")
+            tables[size] = hashes[order], same[order]
+        return tables
+
+    def _verbatim(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """First place of each short item in each text."""
+        for size, (table, members) in self.short.items():
+            hashes = _hashes(words, size)
+            at = np.searchsorted(table, hashes)
+            seen = set()
+            for start in np.flatnonzero(table[np.minimum(at, len(table) - 1)] == hashes).tolist():
+                item, ids = self.items[members[at[start]]]
+                doc = int(np.searchsorted(bounds, start, "right")) - 1
+                if (doc, members[at[start]]) not in seen and words[start: start + size].tolist() == item:
+                    seen.add((doc, members[at[start]]))
+                    for item_id in ids:
+                        yield doc, item_id, 0, size, start + size - 1 - int(bounds[doc])
+
     def _keys(self, words: np.ndarray, starts: np.ndarray, name: int, shortest: int) -> Iterator[np.ndarray]:
         """For each of endless walks, a key of the window at each start."""
         random = np.random.default_rng(name)
@@ -116,9 +152,9 @@ class ItemIndex:
                 return count
 
     def _table(self, name: int, members: list[int]) -> tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]:
-        lengths = [len(self.items[k][0]) for k in members]
+        lengths = [len(self.parts[k][2]) for k in members]
         pad = [0] * (2 * max(lengths))
-        words = np.array([w for k in members for w in [*self.items[k][0], *pad]], np.int64)
+        words = np.array([w for k in members for w in [*self.parts[k][2], *pad]], np.int64)
         starts = np.cumsum([0, *(n + len(pad) for n in lengths[:-1])])
         count = self._enough(name, min(lengths), max(lengths))
         order = [(np.argsort(key, kind="stable"), key) for key in islice(self._keys(words, starts, name, min(lengths)), count)]
@@ -138,6 +174,9 @@ class ItemIndex:
             row = np.array(doc, np.int64)
             words[start: start + len(doc)] = np.where(row > 0, row, len(self.vocabulary) + 2 + np.arange(len(row)))
             inside[start: start + len(doc)] = True
+        yield from self._verbatim(words, bounds)
+        if not self.parts:
+            return
         pairs = words[:-1] << 32 | words[1:]
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         known = np.concatenate([[0], np.cumsum((self.pairs[at] == pairs) if len(self.pairs) else np.zeros(len(pairs), bool))])
@@ -154,7 +193,10 @@ class ItemIndex:
                 low, high = np.searchsorted(table, key), np.searchsorted(table, key, "right")
                 for k in np.flatnonzero(high > low):
                     for member in members[low[k]: high[k]]:
-                        found[int(member)].add(int(starts[k]))
+                        item, offset, _ = self.parts[member]
+                        # Where the whole item would start, if its document has room for that.
+                        text = int(bounds[np.searchsorted(bounds, starts[k], "right") - 1]) if offset else 0
+                        found[item].add(max(int(starts[k]) - offset, text))
         for member, starts in found.items():
             item, ids = self.items[member]
             spare = int(self.max_edits * len(item))
@@ -170,6 +212,15 @@ class ItemIndex:
                     yield doc, item_id, edits, len(item), end - int(bounds[doc])
 
 
+def _hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
+    out = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
+        out = (out ^ words[k: k + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
 def _runs(starts: list[int], gap: int) -> Iterator[tuple[int, int]]:
     """First and last of each run of starts less than ``gap`` apart."""
     first = last = starts[0]
@@ -219,9 +270,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
     most ``max_edits`` of the item's words; case and punctuation don't count.
     Columns: ``doc_id``, ``item_id``, ``edits`` (fewest), ``item_words`` and
     ``last_word``, where the best span ends (the document's words count from 0).
-    Items with fewer than ``min_words`` words are never found, as ordinary prose
-    holds them too; neither are null texts.  Equal items are each reported.  A
-    benchmark is searched for in blocks, one pass over the documents each.
+    Characters of scripts without spaces count as words.  Items of fewer than
+    ``min_words`` words are found only as they are; leave very short ones out of
+    the benchmark, as ordinary prose holds them too.  Null texts and items
+    without words are never found.  Equal items are each reported.  A benchmark is searched for in blocks, one pass over the documents each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = None
@@ -231,8 +283,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item.  Rows that
-    share a ``doc_id`` share its fate; rows without one stay."""
-    leaked = benchmark_leaks(docs, benchmark, max_edits).select("doc_id").distinct()
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of ``min_words`` words or more.
+
+    Shorter items say little about a document and cost none its place.  Rows
+    that share a ``doc_id`` share its fate; rows without one stay.
+    """
+    leaked = benchmark_leaks(docs, benchmark, max_edits, min_words).where(F.col("item_words") >= min_words).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

@@ -11,6 +11,8 @@ the words themselves.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,20 +160,21 @@ def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     return stored(pairs.join(lines, "at").join(early, "e_at").where(similar).select("at").distinct(), "near-lines")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``place`` (from 0) of each line to remove.
 
     A line goes if an earlier line, by ``doc_id`` and place, has a word set
-    with Jaccard similarity of at least ``similarity``.  Lines of fewer than
-    ``min_words`` distinct words go only if the sets are equal, as one word
-    decides there; blank lines stay.  Equal sets are first reduced to their
-    earliest line, so a line that fills the corpus costs no more than any other.
+    with Jaccard similarity of at least ``similarity``; blank lines stay.  Equal
+    sets are first reduced to their earliest line, so a line that fills the
+    corpus costs no more than any other.
     """
+    # Smaller sets can only be similar to equal ones: one word more is too much.
+    shortest = math.ceil(similarity / (1 - similarity) - 1e-9) if similarity < 1 else 2**31 - 1
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     # Filtered after the write: a filter before it would hash every line twice.
     lines = stored(line_sets(docs, similarity), "line-sets").where("size > 0")
     firsts = stored(
-        lines.where(F.col("size") >= min_words).groupBy("key", "key2", "size", "parity")
+        lines.where(F.col("size") >= shortest).groupBy("key", "key2", "size", "parity")
         .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest"))
         .select("at", "size", "parity", "rarest"),
         "first-lines",
@@ -184,7 +187,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     return exact.unionByName(near.select("at.doc_id", "at.place"))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text`` and their number in ``removed_lines``.
 
     Every row stays, with all its other columns; a document that only repeats
@@ -192,7 +195,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     ``doc_id`` stay as they are.  Rows that share a ``doc_id`` are cut alike.
     """
     own = max(docs.columns, key=len) + "_cuts"  # no column has this name
-    cuts = repeated_lines(docs, similarity, min_words).groupBy("doc_id").agg(F.collect_set("place").alias(own))
+    cuts = repeated_lines(docs, similarity).groupBy("doc_id").agg(F.collect_set("place").alias(own))
     kept = F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(own, place))
     columns = [c for c in docs.columns if c != "removed_lines"]
     return (

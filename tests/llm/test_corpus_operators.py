@@ -85,7 +85,7 @@ def test_repeated_lines_match_all_pairs(docs):
         for place, line in enumerate((text or "").split("\n")):
             words = set(re.split(r"[ \t\n\x0b\f\r]+", line.lower())) - {""}
             if words:
-                if any(words == s or min(len(words), len(s)) >= 5 and len(words & s) >= 0.8 * len(words | s) for s in seen):
+                if any(len(words & s) >= 0.8 * len(words | s) for s in seen):
                     gone.add((k, place))
                 seen.append(words)
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == gone and (4, 0) in gone
@@ -95,6 +95,12 @@ def test_repeated_lines_match_all_pairs(docs):
         assert kept[k] == (lines, sum(d == k for d, _ in gone))
 
 
+def test_short_lines_repeat_too(spark):
+    lines = ["a b c d", "x", "A  b c d e", "b c d", "a b c", "x", "x y", "e d c b a f", "g h i j k", "g h i j"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert {r.place for r in line_dedup.repeated_lines(docs).collect()} == {2, 5, 7, 9}
+
+
 def test_benchmark_leaks_with_edits_but_not_ordinary_text(spark, docs):
     items = [(k, prose(100 + k, 25)) for k in range(20)] + [(20, prose(100, 25)), (21, "one"), (22, None)]
     leaked = []
@@ -105,6 +111,8 @@ def test_benchmark_leaks_with_edits_but_not_ordinary_text(spark, docs):
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(leaked, "doc_id long, text string"))
     found = decontamination.benchmark_leaks(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
     pairs = {(r.doc_id, r.item_id): r.edits for r in found}
+    # The item of one word stands in two documents as it is.
+    assert pairs.pop((3, 21)) == pairs.pop((4, 21)) == 0
     assert set(pairs) <= {(1000 + k, k) for k in range(20)} | {(1000, 20)}
     assert len(pairs) >= 19 and set(pairs.values()) == {1}
 
@@ -333,3 +341,19 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_dir):
     kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     # 8 repeats 6 and is cut to nothing, 12 holds the benchmark item, the others are junk.
     assert 6 in kept and not kept & {8, 12, *range(1000, 1060)}
+
+
+def test_short_long_and_unspaced_items_are_found():
+    r = random.Random(11)
+    japanese = "これはベンチマークの問題文です"
+    items = [(1, "Velvet ember!"), (2, japanese), (3, "harbor"), (4, "no words here at"), (5, "?!")]
+    items += [(100 + k, prose(3000 + k, n)) for k, n in enumerate([61, 75, 120, 240, 500] * 8)]
+    texts, want = ["a velvet, ember b", f"前の文。{japanese}次", "velvet harbor ember", "velvet b ember"], {(0, 1), (1, 2), (2, 3)}
+    for item_id, text in items[5:]:
+        words = text.split()
+        for k in r.sample(range(len(words)), len(words) // 6):
+            words[k] = f"new{r.randrange(10**6)}"
+        want.add((len(texts), item_id))
+        texts.append(f"{prose(item_id, 30)} {' '.join(words)} {prose(item_id + 1, 30)}")
+    found = {(doc, item) for doc, item, *_ in decontamination.ItemIndex(items, 0.2, 5).search(texts)}
+    assert found <= want and len(found) >= len(want) - 1 and {(0, 1), (1, 2), (2, 3)} <= found
