@@ -67,6 +67,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: a lost executor costs its own tasks only, and later
     steps don't repeat the work behind ``df``.
     """
-    path = scratch_dir(df.sparkSession, label)
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark removes shuffle files once the JVM has collected the plan behind
+    # them; without a call they would fill the executors' disks until it does.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
