@@ -3,8 +3,8 @@
 An exact set-similarity join over the word sets of lines (prefix filtering as
 in Chaudhuri et al. 2006 and Xiao et al., "PPJoin", 2008).  Each line's words
 are ordered by rarity.  Two lines with Jaccard similarity of at least t share
-one of their rarest words, so only lines that share such a word meet, and only
-if their lengths, the word's places in both and a parity bitmap of both sets
+two of their rarest words, so only lines that share such words are compared, and
+only if their lengths, the words' places in both and a parity bitmap of both sets
 (Sandes et al. 2020) leave room for the overlap.  What remains is verified on
 the words themselves.
 """
@@ -21,6 +21,8 @@ from revlake.session import stored
 # Words fall into this many buckets by hash; a word is as rare as its bucket,
 # so the table of counts has one size for any corpus.
 RARITY_BITS = 16
+# Rare words that two lines must share to be compared.
+SHARED = 2
 
 
 def _words(text: Column) -> Column:
@@ -64,7 +66,8 @@ def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
         F.lit(0).cast("long"),
         lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))),
     )
-    rarest = F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + 1).cast("int"))
+    # With one word more than it takes to share one, similar lines share two.
+    rarest = F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + SHARED).cast("int"))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .select("doc_id", "place", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
@@ -130,9 +133,10 @@ def _candidates(firsts: DataFrame, settled: DataFrame, similarity: float) -> Dat
         words.where("span > 0").join(early, "word")
         .where(before)
         .where(_may_match(size, e_size, similarity))
-        .where(F.least(size - rank, e_size - e_rank) >= _overlap(size, e_size, similarity))
-        .select("doc_id", "place", "e_doc_id", "e_place")
-        .distinct()
+        # Of the shared words, all but the first already have others before them.
+        .where(F.least(size - rank, e_size - e_rank) >= _overlap(size, e_size, similarity) - (SHARED - 1))
+        .groupBy("doc_id", "place", "e_doc_id", "e_place").count()
+        .where(F.col("count") >= SHARED)
         .select(F.struct("doc_id", "place").alias("at"), F.struct(F.col("e_doc_id").alias("doc_id"), F.col("e_place").alias("place")).alias("e_at"))
     )
 
