@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 # Tibetan, Khmer, kana and Chinese characters.
 UNSPACED = "\u0e00-\u0fff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+SPACED_WORD, ANY_UNSPACED = re.compile(r"\w+"), re.compile(f"[{UNSPACED}]")
 # Longer items are searched for in parts of about this length.
 PART = 50
 # With a fifth of the words edited, walks agree in too few places for long keys.
@@ -39,6 +40,13 @@ BATCH_CHARS = 8_000_000
 MATCHES = "doc_id long, item_id long, edits int, item_words int, last_word long"
 
 
+def split_words(text: str | None) -> list[str]:
+    """Lower-case words without punctuation."""
+    text = (text or "").lower()
+    # The plain pattern is much faster and does for most texts.
+    return (WORD if ANY_UNSPACED.search(text) else SPACED_WORD).findall(text)
+
+
 def nearest_span(item: list[int], words: list[int]) -> tuple[int, int]:
     """Fewest word edits between ``item`` and any span of ``words``, and the span's last place."""
     places: dict[int, int] = defaultdict(int)
@@ -64,7 +72,7 @@ class ItemIndex:
         self.max_edits = max_edits
         texts = defaultdict(list)
         for item_id, text in items:
-            words = tuple(WORD.findall((text or "").lower()))
+            words = tuple(split_words(text))
             if words:
                 texts[words].append(item_id)
         # 0 stands between texts, and a walk would never move on from 1.
@@ -162,7 +170,7 @@ class ItemIndex:
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """Text number, item id, edits, item length and last word of each item found in each text."""
-        docs = [[self.vocabulary.get(w, 0) for w in WORD.findall((t or "").lower())] for t in texts]
+        docs = [[self.vocabulary.get(w, 0) for w in split_words(t)] for t in texts]
         if not self.items:
             return
         gap = 3 * max(len(words) for words, _ in self.items)
