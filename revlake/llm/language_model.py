@@ -1,20 +1,20 @@
 """Perplexity of documents under a hierarchical Pitman-Yor language model.
 
-Words follow Chinese restaurants (Teh 2006).  There is one restaurant for each
-of the most frequent words and one parent that all of them share: a token is a
-customer in the restaurant of the nearest frequent word before it, and each
-table there sends one customer to the parent.  Gibbs sweeps draw anew how many
-tables each word has in each restaurant.  Tables of one word depend on other
-words only by a few totals, so the counts stay where they lie, and a sweep
-sends those totals alone.  Predictions are averaged over the sweeps.
+Words follow Chinese restaurants (Teh 2006).  Every word seen in training has a
+restaurant for the words right after it, and all restaurants share one parent:
+a token is a customer in the restaurant of the token before it, and each table
+there sends one customer to the parent.  Gibbs sweeps draw anew how many tables
+each word has in each restaurant; all are drawn at once from the totals of the
+sweep before.  A word that came once after another has one table in any case,
+so sweeps only handle repeated word pairs.  Predictions are averaged over the
+sweeps.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -23,15 +23,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revlake.session import stored
 
-# Restaurants below the parent; 0 is that of a document's first words.
-CONTEXTS = 32
-BURN_IN, SWEEPS = 1, 4
+BURN_IN, SWEEPS = 1, 3
+AVERAGED = range(BURN_IN, SWEEPS)
 STRENGTH = 1.0
 # Tokens of a block of documents, which is scored in one task.
-BLOCK_TOKENS = 5_000_000
+BLOCK_TOKENS = 3_000_000
 # Up to this many customers a word's tables are drawn from the exact
 # distribution, above it from its normal limit.
 EXACT = 256
@@ -39,12 +39,6 @@ EXACT = 256
 BLOCKS = "block long, doc_ids array<long>, train array<boolean>, sizes array<int>, words array<long>, tokens binary"
 END = b""  # no word is empty
 
-# What a block of documents learns about a word, packed into one value: its
-# count and its chance at the parent in each averaged sweep, then its chance in
-# each restaurant that knows it.
-HEAD = np.dtype([("count", "<i8"), ("parent", "<f4", (SWEEPS - BURN_IN,))])
-SEAT = np.dtype([("context", "<i2"), ("chance", "<f4")])
-
 
 def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - 2**63
@@ -86,44 +80,48 @@ def _encoded(docs: DataFrame, train: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), train).mapInArrow(encode, BLOCKS)
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def _uniform(pairs: np.ndarray, sweep: int) -> np.ndarray:
+    """Random numbers that follow from their place, so a repeated task draws the same."""
+    return (_mixed(pairs.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (sweep + 1) % 2**64)) >> np.uint64(11)) * 2.0**-53
+
+
 @dataclass
 class Block:
-    """The arrays of one encoded block."""
+    """The arrays of one encoded block, and its distinct pairs of a token with the one before."""
 
     words: np.ndarray
     tokens: np.ndarray
     doc: np.ndarray  # number of the document of each token
-    train: np.ndarray  # whether the token is for training
+    before: np.ndarray  # place among the pair's words, by pair
+    after: np.ndarray
+    pair: np.ndarray  # number of the pair of each token
+    trained: np.ndarray  # training tokens by pair
 
     @classmethod
     def of(cls, words, tokens, sizes, train) -> Block:
+        words, tokens = np.asarray(words, np.int64), np.frombuffer(tokens, np.int32)
         doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        return cls(np.asarray(words, np.int64), np.frombuffer(tokens, np.int32), doc, np.asarray(train, bool)[doc])
+        # Each document ends with the token 0, so its first word follows an end too.
+        before = np.concatenate([np.zeros(1, np.int32), tokens[:-1]])
+        keys, pair = np.unique(before.astype(np.int64) << 32 | tokens, return_inverse=True)
+        trained = np.bincount(pair[np.asarray(train, bool)[doc]], minlength=len(keys))
+        return cls(words, tokens, doc, keys >> 32, keys & 0xFFFFFFFF, pair, trained)
 
-    def contexts(self, frequent: np.ndarray) -> np.ndarray:
-        """The restaurant of each token: 1 + the place in ``frequent`` of the
-        nearest such word before it in its document, or 0."""
-        order = np.argsort(frequent)
-        at = np.minimum(np.searchsorted(frequent, self.words, sorter=order), len(frequent) - 1)
-        named = np.where(frequent[order[at]] == self.words, order[at] + 1, 0).astype(np.int32)[self.tokens]
-        places = np.arange(len(named), dtype=np.int32)
-        before = np.maximum.accumulate(np.where(named > 0, places, -1))
-        before = np.concatenate([np.full(1, -1, np.int32), before[:-1]])
-        return np.where((before >= 0) & (self.doc[before] == self.doc), named[before], 0)
+    def hashes(self) -> np.ndarray:
+        first, second = (self.words[x].view(np.uint64) for x in (self.before, self.after))
+        return _mixed(_mixed(first) + second).view(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
     for batch in batches:
-        for row in batch.select(["words", "tokens", "sizes", "train"]).to_pylist():
-            yield Block.of(**row)
-
-
-def _uniform(words: np.ndarray, contexts: np.ndarray, sweep: int) -> np.ndarray:
-    """Random numbers that follow from their place, so a repeated task draws the same."""
-    x = words.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15) * (contexts.astype(np.uint64) * np.uint64(1000) + np.uint64(sweep + 1))
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+        for row in batch.to_pylist():
+            yield row["block"], Block.of(row["words"], row["tokens"], row["sizes"], row["train"])
 
 
 @lru_cache
@@ -173,91 +171,94 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, unifor
     return tables
 
 
-@dataclass
-class Seating:
-    """Totals of each sweep so far, from which any word's tables follow."""
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """Training tokens of each word; as many tokens come right after it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            counts = np.bincount(block.after, block.trained, len(block.words)).astype(np.int64)
+            seen = counts > 0
+            yield pa.RecordBatch.from_arrays([pa.array(block.words[seen]), pa.array(counts[seen])], ["word", "count"])
 
-    discount: float
-    parent_discount: float
+    return blocks.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _known_pairs(blocks: DataFrame) -> DataFrame:
+    """The pairs of each block (``place``) that training holds, with their number there.
+
+    Pairs that occur once are left out in the block that trains on them, as it
+    knows them itself.  ``first`` marks one row of each pair.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in _blocks(batches):
+            pairs = block.hashes()
+            columns = [pairs, np.full(len(pairs), number), np.arange(len(pairs), dtype=np.int32), block.trained.astype(np.int32)]
+            whole = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "block", "place", "own"])
+            for start in range(0, len(pairs), 100_000):
+                yield whole.slice(start, 100_000)
+
+    # A pair has one row per block at most, so none is too many for a task.
+    same = Window.partitionBy("pair")
+    asked = blocks.mapInArrow(ask, "pair long, block long, place int, own int")
+    counted = asked.withColumns({"count": F.sum("own").over(same), "first": F.row_number().over(same.orderBy("block", "place")) == 1})
+    return counted.where("count > 1 or (count = 1 and own = 0)").select("pair", "block", "place", "count", "first")
+
+
+def _repeated(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """Word pairs that training holds more than once, each with one table to begin with."""
+
+    def name(coded: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if not len(coded) or not len(wanted):
+            return pd.DataFrame({"pair": [], "context": [], "word": [], "count": []})
+        block = Block.of(*coded.iloc[0][["words", "tokens", "sizes", "train"]])
+        place = wanted["place"].to_numpy()
+        return pd.DataFrame({
+            "pair": wanted["pair"], "context": block.words[block.before[place]], "word": block.words[block.after[place]], "count": wanted["count"],
+        })
+
+    once = known.where("first and count > 1").select("pair", F.col("block").alias("asking"), "place", "count")
+    named = blocks.groupBy("block").cogroup(once.groupBy("asking")).applyInPandas(name, "pair long, context long, word long, count long")
+    return named.withColumns({"tables": F.lit(1).cast("long"), "seated": F.lit(0).cast("long")})
+
+
+def _by_word(repeated: DataFrame, value: str) -> DataFrame:
+    """Sums of ``value`` over the restaurants that serve a word (``parent``) and over its own (``served``)."""
+    none = F.lit(0).cast("long")
+    sides = [repeated.select("word", F.col(value).alias("parent"), none.alias("served")),
+             repeated.select(F.col("context").alias("word"), none.alias("parent"), F.col(value).alias("served"))]
+    return reduce(DataFrame.unionAll, sides).groupBy("word").agg(F.sum("parent").alias("parent"), F.sum("served").alias("served"))
+
+
+@dataclass
+class Discounts:
+    restaurant: float
+    parent: float
     vocabulary: int
-    customers: np.ndarray  # by restaurant
-    tables: list[np.ndarray] = field(default_factory=list)  # by sweep and restaurant
-
-    def replay(self, words: np.ndarray, place: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Tables of each pair and customers of each word at the parent, sweep by sweep.
-
-        ``place`` has the number of the word of each pair.
-        """
-        tables = np.ones(len(counts), np.int64)
-        parent = np.bincount(place, tables, len(words))
-        for sweep, totals in enumerate(self.tables):
-            others = (parent[place] - tables).clip(0)
-            total = totals.sum()
-            fresh = (STRENGTH + self.parent_discount * self.vocabulary) / self.vocabulary
-            chance = np.where(others > 0, others - self.parent_discount, fresh) / (STRENGTH + total)
-            pull = (STRENGTH + self.discount * totals[contexts]) * chance
-            tables = draw_tables(counts, pull, self.discount, _uniform(words[place], contexts, sweep))
-            parent = np.bincount(place, tables, len(words))
-            yield tables, parent
-
-    def backing(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each averaged sweep: the parent's share in each restaurant, and its number of customers."""
-        used = np.array(self.tables[BURN_IN + 1:])
-        return (STRENGTH + self.discount * used) / (STRENGTH + self.customers), used.sum(axis=1)
-
-
-def _pairs(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    sizes = frame["contexts"].map(len).to_numpy()
-    return (
-        frame["word"].to_numpy(), np.repeat(np.arange(len(frame)), sizes),
-        np.concatenate(frame["contexts"].to_numpy()).astype(np.int64), np.concatenate(frame["counts"].to_numpy()).astype(np.int64),
-    )
 
+    def new_word(self, customers: float) -> float:
+        """Chance at the parent of all words that training lacks."""
+        return (STRENGTH + self.parent * self.vocabulary) / (STRENGTH + customers)
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def _swept(repeated: DataFrame, totals: DataFrame, customers: int, sweep: int, discounts: Discounts) -> DataFrame:
+    """``repeated`` with tables drawn anew, given the totals of all words."""
 
-def _sweep_totals(model: DataFrame, seating: Seating) -> np.ndarray:
-    """Tables by restaurant after one more sweep."""
-
-    def sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                pairs = _pairs(frame)
-                for tables, _ in seating.replay(*pairs):
-                    pass
-                totals = np.bincount(pairs[2], tables, CONTEXTS + 1).astype(np.int64)
-                yield pd.DataFrame({"context": np.arange(CONTEXTS + 1), "tables": totals})
-
-    totals = np.zeros(CONTEXTS + 1)
-    for row in model.mapInPandas(sweep, "context int, tables long").groupBy("context").sum("tables").collect():
-        totals[row[0]] = row[1]
-    return totals
-
-
-def _predictions(model: DataFrame, seating: Seating) -> DataFrame:
-    """Per word, its ``HEAD`` and ``SEAT`` values."""
-    share, parents = seating.backing()
-
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if not len(frame):
-                continue
-            words, place, contexts, counts = _pairs(frame)
-            at_parent, chance = [], np.zeros(len(counts))
-            for sweep, (tables, parent) in enumerate(seating.replay(words, place, contexts, counts)):
-                k = sweep - BURN_IN
-                if k == len(parents):
-                    break
-                if k >= 0:
-                    at_parent.append((parent - seating.parent_discount) / (STRENGTH + parents[k]))
-                    own = (counts - seating.discount * tables) / (STRENGTH + seating.customers[contexts])
-                    chance += (own + share[k][contexts] * at_parent[-1][place]) / len(parents)
-            heads, seats = np.zeros(len(words), HEAD), np.zeros(len(counts), SEAT)
-            heads["count"], heads["parent"] = np.bincount(place, counts, len(words)), np.array(at_parent).T
-            seats["context"], seats["chance"] = contexts, chance
-            ends = np.cumsum(np.bincount(place, minlength=len(words))).tolist()
-            known = [h.tobytes() + seats[a:b].tobytes() for h, a, b in zip(heads, [0, *ends], ends)]
-            yield pd.DataFrame({"word": words, "known": known})
-
-    return model.mapInPandas(predict, "word long, known binary")
+    @F.pandas_udf("long")
+    def draw(pair: pd.Series, count: pd.Series, tables: pd.Series, parent: pd.Series, served: pd.Series) -> pd.Series:
+        others = (parent - tables).to_numpy()
+        fresh = discounts.new_word(customers) / discounts.vocabulary
+        chance = np.where(others > 0, (others - discounts.parent) / (STRENGTH + customers), fresh)
+        pull = (STRENGTH + discounts.restaurant * (served - tables).to_numpy()) * chance
+        return pd.Series(draw_tables(count.to_numpy(), pull, discounts.restaurant, _uniform(pair.to_numpy(), sweep)))
+
+    joined = repeated.join(totals.select("word", "parent"), "word").join(totals.select(F.col("word").alias("context"), "served"), "context")
+    drawn = joined.select("pair", "context", "word", "count", "seated", draw("pair", "count", "tables", "parent", "served").alias("tables"))
+    return drawn.withColumn("seated", F.col("seated") + F.col("tables")) if sweep in AVERAGED else drawn
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -273,84 +274,66 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     the single outcome that is left, 0.
     """
     blocks = stored(_encoded(docs, F.coalesce(train, F.lit(False))), "blocks")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            counts = np.bincount(block.tokens[block.train], minlength=len(block.words))
-            seen = counts > 0
-            yield pa.RecordBatch.from_arrays([pa.array(block.words[seen]), pa.array(counts[seen])], ["word", "count"])
-
-    top = blocks.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = np.array([r["word"] for r in top.orderBy(F.desc("count"), "word").limit(CONTEXTS).collect()], np.int64)
-    if not len(frequent):
-        frequent = np.zeros(1, np.int64)
-
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            keys = (block.tokens * (CONTEXTS + 1) + block.contexts(frequent))[block.train]
-            keys, counts = np.unique(keys, return_counts=True)
-            columns = [block.words[keys // (CONTEXTS + 1)], (keys % (CONTEXTS + 1)).astype(np.int16), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "context", "count"])
-
-    # A word has a row per restaurant and block at most, so none is too many for a task.
-    seats = blocks.mapInArrow(seat, "word long, context short, count long").repartition("word").groupBy("word", "context").agg(F.sum("count").alias("count"))
-    model = stored(
-        seats.groupBy("word").agg(F.collect_list(F.struct("context", "count")).alias("seats")).selectExpr("word", "seats.context as contexts", "seats.count as counts"),
-        "restaurants",
-    )
-
-    pairs = model.select(F.explode(F.arrays_zip("contexts", "counts")).alias("seat"))
-    by_context = pairs.groupBy("seat.contexts").agg(
-        F.sum("seat.counts"), F.count("*"), F.count_if(F.col("seat.counts") == 1), F.count_if(F.col("seat.counts") == 2)
-    ).collect()
-    shared = model.select(F.count("*"), F.count_if(F.size("contexts") == 1), F.count_if(F.size("contexts") == 2)).first()
-    discount = lambda once, twice: min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)
-    for context, total, distinct, *_ in by_context:
-        customers[context], tables[context] = total, distinct
-    seating = Seating(
-        discount(sum(r[3] for r in by_context), sum(r[4] for r in by_context)), discount(shared[1], shared[2]), max(1, shared[0]), customers, [tables]
-    )
-    for _ in range(SWEEPS):
-        seating.tables.append(_sweep_totals(model, seating))
-
+    known = stored(_known_pairs(blocks), "known-pairs")
+    repeated = stored(_repeated(blocks, known), "word-pairs")
+
+    # Tokens outside repeated pairs are in pairs of their own, with one table each.
+    words = _word_counts(blocks).join(_by_word(repeated, "count"), "word", "left")
+    alone = {f"{side}_alone": F.col("count") - F.coalesce(side, F.lit(0)) for side in ("parent", "served")}
+    words = stored(words.select("word", "count", *[c.alias(n) for n, c in alone.items()]), "words")
+
+    def totals_of(pairs: DataFrame) -> DataFrame:
+        sums = words.join(_by_word(pairs, "tables"), "word", "left")
+        return sums.select("word", *[(F.col(f"{s}_alone") + F.coalesce(s, F.lit(0))).alias(s) for s in ("parent", "served")])
+
+    totals = stored(totals_of(repeated), "tables")
+    total, single, vocabulary = words.agg(F.sum("count"), F.sum("parent_alone"), F.count("*")).first()
+    customers, once, twice = totals.agg(F.sum("parent"), F.count_if(F.col("parent") == 1), F.count_if(F.col("parent") == 2)).first()
+    total = total or 0
+    discounts = Discounts(_discount(single or 0, repeated.where("count = 2").count()), _discount(once, twice), vocabulary)
+
+    sizes, answers = [], words.select("word", "count")
+    for sweep in range(SWEEPS):
+        repeated = stored(_swept(repeated, totals, customers or 0, sweep, discounts), "word-pairs")
+        totals = stored(totals_of(repeated), "tables")
+        customers = totals.agg(F.sum("parent")).first()[0]
+        if sweep in AVERAGED:
+            sizes.append(customers or 0)
+            answers = answers.join(totals.select("word", F.col("parent").alias(f"parent{sweep}"), F.col("served").alias(f"served{sweep}")), "word")
+
+    # What a block learns: totals of its words, and count and tables of its pairs.
+    columns = [f"{side}{k}" for k in AVERAGED for side in ("parent", "served")]
     asked = blocks.select(F.col("block").alias("asking"), F.posexplode("words").alias("place", "word"))
-    answers = asked.join(_predictions(model, seating), "word").drop("word")
-    total, vocabulary = int(customers.sum()), int(shared[0])
-    share, parents = seating.backing()
-    new_word = (STRENGTH + seating.parent_discount * vocabulary) / (STRENGTH + parents)
+    of_words = asked.join(answers, "word").select("asking", "place", F.lit(False).alias("is_pair"), "count", *columns)
+    seated = known.join(repeated.select("pair", "seated"), "pair", "left")
+    of_pairs = seated.select(
+        F.col("block").alias("asking"), "place", F.lit(True).alias("is_pair"), "count",
+        F.coalesce("seated", F.lit(len(AVERAGED))).alias(columns[0]), *[F.lit(0).cast("long").alias(c) for c in columns[1:]],
+    )
 
-    def score(key: tuple, coded: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def score(coded: pd.DataFrame, learnt: pd.DataFrame) -> pd.DataFrame:
         row = coded.iloc[0]
         block = Block.of(row["words"], row["tokens"], row["sizes"], row["train"])
-        contexts, tokens = block.contexts(frequent), block.tokens
-        counts = np.zeros(len(block.words), np.int64)
-        parent = np.repeat(new_word[None, :], len(block.words), axis=0)
-        chance = np.zeros(len(tokens))
-        if len(known):
-            known = known.sort_values("place")
-            place = known["place"].to_numpy()
-            heads = np.frombuffer(b"".join([x[: HEAD.itemsize] for x in known["known"]]), HEAD)
-            seated = np.frombuffer(b"".join([x[HEAD.itemsize:] for x in known["known"]]), SEAT)
-            counts[place], parent[place] = heads["count"], heads["parent"]
-            sizes = (known["known"].map(len).to_numpy() - HEAD.itemsize) // SEAT.itemsize
-            seats = np.repeat(place, sizes).astype(np.int64) * (CONTEXTS + 1) + seated["context"]
-            order = np.argsort(seats)
-            seats, chances = seats[order], seated["chance"][order]
-            keys = tokens * (CONTEXTS + 1) + contexts
-            at = np.minimum(np.searchsorted(seats, keys), len(seats) - 1)
-            chance = np.where(seats[at] == keys, chances[at], 0.0)
-        # A restaurant that doesn't know the word asks the parent.
-        backed = np.flatnonzero(chance == 0)
-        for k in range(len(parents)):
-            chance[backed] += share[k][contexts[backed]] * parent[tokens[backed], k] / len(parents)
-        base = np.log10((counts + 0.5) / (total + 0.5 * (vocabulary + 1)))[tokens]
-        docs = len(row["doc_ids"])
-        per_doc = lambda values: np.bincount(block.doc, values, docs)
+        pairs, named = learnt[learnt["is_pair"]], learnt[~learnt["is_pair"]]
+        # A pair without an answer is known from its one training token here, or not at all.
+        seen = block.trained.astype(float)
+        tables = seen.copy()
+        seen[pairs["place"]], tables[pairs["place"]] = pairs["count"], pairs[columns[0]] / len(AVERAGED)
+        counts = np.zeros(len(block.words))
+        counts[named["place"]] = named["count"]
+        chance = seen - discounts.restaurant * tables
+        for k, size in zip(AVERAGED, sizes):
+            parent, served = np.full(len(counts), discounts.new_word(size)), np.zeros(len(counts))
+            parent[named["place"]] = (named[f"parent{k}"] - discounts.parent) / (STRENGTH + size)
+            served[named["place"]] = named[f"served{k}"]
+            chance += (STRENGTH + discounts.restaurant * served[block.before]) * parent[block.after] / len(sizes)
+        chance /= STRENGTH + counts[block.before]
+        base = np.log10((counts + 0.5) / (total + 0.5 * (vocabulary + 1)))
+        per_doc = lambda values: np.bincount(block.doc, values, len(row["doc_ids"]))
         return pd.DataFrame({
-            "doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": row["sizes"], "n_known": per_doc(counts[tokens] > 0).astype(np.int64),
-            "train_tokens": total, "base_score": per_doc(base), "score": per_doc(np.log10(chance)),
+            "doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": row["sizes"], "n_known": per_doc(counts[block.tokens] > 0).astype(np.int64),
+            "train_tokens": total, "base_score": per_doc(base[block.tokens]), "score": per_doc(np.log10(chance)[block.pair]),
         })
 
     result = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("asking")).applyInPandas(score, result)
+    return blocks.groupBy("block").cogroup(of_words.unionAll(of_pairs).groupBy("asking")).applyInPandas(score, result)
