@@ -13,6 +13,8 @@ Buckets that depend only on grouping keys are projected after aggregating.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -384,19 +386,26 @@ DASHBOARD_NAMES = (
 )
 
 
-def build_dashboards(gold: DataFrame) -> dict[str, DataFrame]:
-    """The seven dashboard views by name, roll-ups built on their lower view."""
-    sentiment = sentiment_analysis_dashboard(gold)
-    trends = time_trends_dashboard(gold)
-    return {
-        "executive_dashboard": executive_dashboard(gold),
-        "product_performance_dashboard": product_performance_dashboard(gold),
-        "sentiment_analysis_dashboard": sentiment,
-        "sentiment_intensity_dashboard": sentiment_intensity_dashboard(sentiment),
-        "time_trends_dashboard": trends,
-        "historical_recent_dashboard": historical_recent_dashboard(trends),
-        "covid_impact_dashboard": covid_impact_dashboard(trends),
-    }
+def build_dashboards(gold: DataFrame, store: Callable[[str, DataFrame], DataFrame] = lambda name, view: view) -> dict[str, DataFrame]:
+    """The seven dashboard views by name, roll-ups built on their lower view.
+
+    ``store`` may write a view and return it as read back, so that its roll-ups
+    don't compute it again.
+    """
+    views = {}
+
+    def add(name: str, view: DataFrame) -> DataFrame:
+        views[name] = store(name, view)
+        return views[name]
+
+    add("executive_dashboard", executive_dashboard(gold))
+    add("product_performance_dashboard", product_performance_dashboard(gold))
+    sentiment = add("sentiment_analysis_dashboard", sentiment_analysis_dashboard(gold))
+    add("sentiment_intensity_dashboard", sentiment_intensity_dashboard(sentiment))
+    trends = add("time_trends_dashboard", time_trends_dashboard(gold))
+    add("historical_recent_dashboard", historical_recent_dashboard(trends))
+    add("covid_impact_dashboard", covid_impact_dashboard(trends))
+    return views
 
 
 # Smoke queries: the biggest cells of each view.

@@ -225,27 +225,31 @@ SMOKE_QUERIES = {
 }
 
 
-def publish_dashboards(spark: SparkSession, fact_path: str, fmt: str = "parquet") -> DataFrame:
-    """Bind the fact under its declared schema, publish the seven ``v_`` views
-    in the ``global_temp`` database and run the six smoke queries.
-
-    Returns (view, rows) per view; any failing smoke query fails the job.
+def publish_dashboards(spark: SparkSession, fact_path: str, views_root: str, database: str = "dashboards", fmt: str = "parquet") -> DataFrame:
+    """Compute the seven dashboards and publish them as stored views ``database.v_<name>``.
+
+    ``database.gold_reviews`` is the fact under its 72 declared columns.  Each
+    dashboard is computed once, into a new folder under ``views_root``; the
+    roll-ups and the six smoke queries read what was written.  The views turn to
+    the new folders only after all smoke queries have succeeded, and every
+    application on the same catalog can read them.  Returns (view, rows) per view.
     """
     configure(spark)
+    folder = f"{views_root.rstrip('/')}/{uuid.uuid4().hex}"
+
+    def store(name: str, view: DataFrame) -> DataFrame:
+        sinks.materialize(view, f"{folder}/v_{name}")
+        return spark.read.schema(view.schema).parquet(f"{folder}/v_{name}")
+
     fact = readers.gold_reviews(spark, fact_path, fmt)
-    views = D.build_dashboards(fact)
-    names = sinks.publish_views(spark, {f"v_{n}": df for n, df in views.items()}, scope="global")
+    views = D.build_dashboards(fact, store)
     for name, smoke in SMOKE_QUERIES.items():
         rows = smoke(views, fact).collect()
         log.info("%s: %d rows", name, len(rows))
-    parts = [
-        spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(full.split(".")[-1]).alias("view"), "rows")
-        for full in names
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    sinks.publish_file_view(spark, f"{database}.gold_reviews", fact_path, fact.schema, fmt)
+    for name, view in views.items():
+        sinks.publish_file_view(spark, f"{database}.v_{name}", f"{folder}/v_{name}", view.schema)
+    return count_report(spark, "view", {f"v_{name}": f"{folder}/v_{name}" for name in views})
 
 
 # Review upserts.

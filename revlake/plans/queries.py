@@ -327,7 +327,7 @@ def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_dashboards(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.publish_dashboards(spark, tables.table_path(root, "review_facts"))
+    return jobs.publish_dashboards(spark, tables.table_path(root, "review_facts"), scratch_dir(spark, "dashboards"))
 
 
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from revlake.operators import dashboards as D
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
 from revlake.operators.silver import bronze_to_silver, silver_view
 from revlake.plans import incremental as IC
 from revlake.plans import jobs as J
 from revlake.plans import queries as Q
+from revlake.session import configure
 from revlake.sources import readers, schemas, sinks, tables
 from revlake.streaming import silver_stream as ST
 
@@ -211,12 +213,31 @@ def test_incremental_refresh_keeps_reviews_that_differ_only_in_dropped_columns(s
     assert [r.reviews_cnt for r in got.collect()] == [5]
 
 
-def test_publish_dashboards_counts_views(spark, small):
-    got = {r.view: r.rows for r in Q.publish_dashboards(spark, small).collect()}
-    assert got["v_executive_dashboard"] == Q.executive_dashboard(spark, small).count()
-    assert got["v_covid_impact_dashboard"] == Q.covid_impact_dashboard(spark, small).count()
+def test_published_dashboards_are_stored_views(spark, small, tmp_dir, monkeypatch):
+    facts = tables.table_path(small, "review_facts")
+    got = {r.view: r.rows for r in J.publish_dashboards(spark, facts, tmp_dir, "test_boards").collect()}
+    # Another session has none of this one's temporary views.
+    other = configure(spark.newSession())
+    assert {t.name for t in other.catalog.listTables("test_boards") if not t.isTemporary} == {*got, "gold_reviews"}
+    assert other.table("test_boards.gold_reviews").schema == schemas.GOLD_FACT
+    for name, view in D.build_dashboards(Q.gold(spark, small)).items():
+        published = other.table(f"test_boards.v_{name}")
+        assert published.dtypes == view.dtypes
+        assert spark_rows(published) == spark_rows(view), name
+        assert got[f"v_{name}"] == published.count()
     assert len(got) == 7
 
+    # A smoke query that fails leaves the views as they were.
+    monkeypatch.setitem(J.SMOKE_QUERIES, "top_trends", lambda views, fact: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        J.publish_dashboards(spark, no_facts(spark, tmp_dir), tmp_dir, "test_boards")
+    assert other.table("test_boards.v_executive_dashboard").count() == got["v_executive_dashboard"]
+
+
+def no_facts(spark, folder: str) -> str:
+    spark.createDataFrame([], schemas.GOLD_FACT).write.parquet(f"{folder}/no-facts")
+    return f"{folder}/no-facts"
+
 
 def test_gold_fact_has_declared_schema(spark, small):
     fact = Q.silver_to_gold(spark, small)
