@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlake.operators import dashboards as D
 from revlake.operators import marts as MT
 from revlake.operators import profiling as PR
-from revlake.operators.silver import bronze_to_silver, silver_view
+from revlake.operators.silver import bronze_to_silver, merge_reviews, silver_view
 from revlake.plans import incremental as IC
 from revlake.plans import jobs as J
 from revlake.plans import queries as Q
@@ -213,6 +213,21 @@ def test_incremental_refresh_keeps_reviews_that_differ_only_in_dropped_columns(s
     assert [r.reviews_cnt for r in got.collect()] == [5]
 
 
+def test_csv_is_read_by_many_tasks(spark, small, tmp_dir):
+    merged = sinks.nested_as_json(merge_reviews(tables.reviews(spark, small), tables.product_meta(spark, small))).coalesce(1)
+    sinks.write_csv(merged, tmp_dir, rows_per_file=50)
+    # Files are read whole; without this setting Spark packs such small ones together.
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        found = sinks.read_csv(spark, tmp_dir, merged.schema)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 10 and max(sizes) <= 50
+        absent = lambda df: df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+        assert spark_rows(absent(found)) == spark_rows(absent(merged))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_published_dashboards_are_stored_views(spark, small, tmp_dir, monkeypatch):
     facts = tables.table_path(small, "review_facts")
     got = {r.view: r.rows for r in J.publish_dashboards(spark, facts, tmp_dir, "test_boards").collect()}
