@@ -109,6 +109,13 @@ def _groups(counts: dict[int, int], cells: Cells) -> tuple[dict[int, list[int]],
     return groups, group + 1
 
 
+def _one_per_id(placed: DataFrame) -> DataFrame:
+    if placed.groupBy("id").count().where("count > 1").isEmpty():
+        return placed
+    first = F.min(F.struct("vector", "cell", "distance")).alias("first")
+    return stored(placed.groupBy("id").agg(first).select("id", "first.*"), "unique-vectors")
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
@@ -116,6 +123,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     whole numbers, see ``whole_vectors``).  Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score`` (long); ties go to the smaller id.  A query
     never finds its own id; with fewer than ``k`` others it gets them all.
+    Of rows with the same id only the one with the smallest vector counts.
     Vectors of other lengths are filled up with zeros.  Scores from 2**53 on
     are rounded to doubles.
     """
@@ -130,8 +138,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()["vector"]
     cells = Cells(pivots, max(width, query_width, 1), max(longest, 1.0))
-    data = stored(_placed(vectors, cells, False), "vectors")
-    asked = stored(_placed(queries, cells, True), "queries")
+    data = _one_per_id(stored(_placed(vectors, cells, False), "vectors"))
+    asked = _one_per_id(stored(_placed(queries, cells, True), "queries"))
 
     # Per cell: queries and their reach; data vectors nearest to the pivot.
     reach = {r["cell"]: (r["n"], r["far"]) for r in asked.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("far")).collect()}

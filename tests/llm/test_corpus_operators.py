@@ -217,6 +217,13 @@ def test_top_matches_are_exact(spark, spread):
     assert {tuple(x) for x in found} == want
 
 
+def test_repeated_vector_ids_count_once(spark):
+    rows = [(1, [3.0, 1.0]), (2, [5.0, 0.0]), (2, [5.0, 0.0]), (3, [9.0, 0.0]), (3, [4.0, 9.0]), (1, [3.0, 1.0]), (4, [1.0, 0.0])]
+    table = nearest.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 1)
+    found = nearest.top_matches(table, table.where("id = 1"), 2).collect()
+    assert {tuple(x) for x in found} == {(1, 1, 3, 21), (1, 2, 2, 15)}
+
+
 def test_language_model_is_a_distribution_and_learns(spark):
     r = random.Random(1)
     text = lambda: " ".join(x for _ in range(60) for x in (lambda w: (w, w + "er"))(r.choice(WORDS)))
