@@ -15,14 +15,34 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
+# Undeclared keys that JSON records may have; more are taken for data used as keys.
+MAX_EXTRA_KEYS = 500
+
+
+def undeclared_keys(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Top-level keys of JSON Lines that ``schema`` lacks, in order of their names."""
+    declared = F.lit(schema.fieldNames())
+    keys = spark.read.text(path).select(F.explode(F.array_except(F.json_object_keys("value"), declared)).alias("key")).distinct()
+    found = sorted(r.key for r in keys.limit(MAX_EXTRA_KEYS + 1).collect())
+    if len(found) > MAX_EXTRA_KEYS:
+        raise ValueError(f"{path}: more than {MAX_EXTRA_KEYS} undeclared keys")
+    names = [n.lower() for n in [*schema.fieldNames(), *found]]
+    clashing = [k for k in found if names.count(k.lower()) > 1]
+    if clashing:
+        raise ValueError(f"{path}: keys that differ from other columns in case only: {', '.join(clashing)}")
+    return found
+
+
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A landed source in ``fmt`` (``parquet`` or ``json``) with a declared schema.
 
     For Parquet the stored column types must equal the declared ones, checked
-    from the file footers before any data is read.
+    from the file footers before any data is read.  Columns beyond the declared
+    ones are kept, from JSON as text.
     """
     if fmt == "json":
-        return read_jsonl(spark, path, schema)
+        extra = [T.StructField(k, T.StringType()) for k in undeclared_keys(spark, path, schema)]
+        return read_jsonl(spark, path, T.StructType([*schema.fields, *extra]))
     stored = spark.read.parquet(path).schema
     have = {f.name: f.dataType for f in stored.fields}
     for field in schema.fields:
@@ -30,7 +50,6 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
             raise ValueError(f"{path}: column {field.name} is missing")
         if have[field.name] != field.dataType:
             raise ValueError(f"{path}: column {field.name} is {have[field.name].simpleString()}, declared {field.dataType.simpleString()}")
-    # Columns beyond the declared ones land too.
     return spark.read.parquet(path)
 
 

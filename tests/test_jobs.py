@@ -213,6 +213,24 @@ def test_incremental_refresh_keeps_reviews_that_differ_only_in_dropped_columns(s
     assert [r.reviews_cnt for r in got.collect()] == [5]
 
 
+def test_undeclared_json_keys_land(spark, tmp_dir):
+    def write(name: str, *rows: dict) -> str:
+        with open(f"{tmp_dir}/{name}", "w") as fh:
+            fh.writelines(json.dumps(r) + "\n" for r in rows)
+        return f"{tmp_dir}/{name}"
+
+    reviews = write("reviews.jsonl", {"user_id": "u1", "rating": 4.0}, {"user_id": "u2", "device": {"os": "x"}, "seller": 7})
+    meta = write("meta.jsonl", {"parent_asin": "p1"})
+    report = {r.source: r.columns for r in J.ingest_bronze(spark, reviews, meta, f"{tmp_dir}/bronze", fmt="json").collect()}
+    width = len(schemas.RAW_REVIEWS.fields)
+    assert report == {"reviews": width + 2, "product_meta": len(schemas.RAW_PRODUCT_META.fields)}
+    landed = spark.read.parquet(f"{tmp_dir}/bronze/reviews").select("user_id", "device", "seller")
+    assert {tuple(r) for r in landed.collect()} == {("u1", None, None), ("u2", '{"os": "x"}', "7")}
+    with pytest.raises(ValueError, match="case only"):
+        J.ingest_bronze(spark, write("case.jsonl", {"User_ID": "u3"}), meta, f"{tmp_dir}/none", fmt="json")
+    assert not os.path.exists(f"{tmp_dir}/none")
+
+
 def test_csv_is_read_by_many_tasks(spark, small, tmp_dir):
     merged = sinks.nested_as_json(merge_reviews(tables.reviews(spark, small), tables.product_meta(spark, small))).coalesce(1)
     sinks.write_csv(merged, tmp_dir, rows_per_file=50)
