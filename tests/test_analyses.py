@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,20 @@ def test_rating_model_orders_held_out_reviews(rated):
 def test_rating_model_needs_both_labels(spark, tmp_dir):
     with pytest.raises(ValueError):
         rating_model.train_rating_model(spark.createDataFrame([("good", "positive")], "text string, label string"), tmp_dir)
+
+
+def test_related_products_over_several_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(reviewers, "BLOCK_LINKS", 150)
+    r = random.Random(7)
+    links = {("busy", f"p{k}") for k in range(60)} | {(f"u{r.randrange(40)}", f"p{int(60 * r.random() ** 2)}") for _ in range(600)}
+    users = {}
+    for user, product in links:
+        users.setdefault(product, set()).add(user)
+    expected = set()
+    for a in users:
+        near = [(-len(users[a] & users[b]) / len(users[a] | users[b]), -len(users[a] & users[b]), b) for b in users if b != a]
+        best = sorted(x for x in near if x[1] < -1)[:3]
+        expected |= {(a, rank, b, -shared, -similarity) for rank, (similarity, shared, b) in enumerate(best, 1)}
+    df = spark.createDataFrame([*links, *list(links)[:50], (None, "p1"), ("u1", " ")], "user_id string, parent_asin string")
+    assert {tuple(x) for x in reviewers.related_products(df, 3).collect()} == expected
+    assert reviewers.related_products(df.limit(0)).count() == 0
