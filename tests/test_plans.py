@@ -6,8 +6,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from revlake.operators.enrich import gold_fact
+from revlake.operators.silver import bronze_to_silver
+from revlake.plans import jobs as J
 from revlake.plans import queries as Q
+from revlake.sources import tables
+from revlake.sources.loads import LoadTable
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -61,3 +68,13 @@ def test_gold_fact_tokenises_once(spark, root):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert text.count("[\\p{L}']+") == 1
+
+
+def test_fact_rows_are_spread_by_year_before_they_are_scored(spark, root):
+    raw = [t(spark, root) for t in (tables.reviews, tables.product_meta, tables.lexicon)]
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        text = plan(gold_fact(*raw, spread=True))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert text.index("[\\p{L}']+") < text.index("REBALANCE")
