@@ -70,6 +70,12 @@ def test_gold_fact_tokenises_once(spark, root):
     assert text.count("[\\p{L}']+") == 1
 
 
+def test_silver_needs_one_shuffle_of_reviews(spark, root):
+    text = plan(bronze_to_silver(tables.reviews(spark, root), tables.product_meta(spark, root), whole_rows=True))
+    # Apart from that by time only product metadata is shuffled, to one row per product.
+    assert text.count("Exchange rangepartitioning") == 1 and text.count("Exchange hashpartitioning") == 1
+
+
 def test_fact_rows_are_spread_by_year_before_they_are_scored(spark, root):
     raw = [t(spark, root) for t in (tables.reviews, tables.product_meta, tables.lexicon)]
     spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
