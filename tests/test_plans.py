@@ -84,3 +84,13 @@ def test_fact_rows_are_spread_by_year_before_they_are_scored(spark, root):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert text.index("[\\p{L}']+") < text.index("REBALANCE")
+
+
+def test_tables_stay_in_place_when_few_keys_are_looked_up(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(spark.range(100).join(J.broadcast_keys(spark.range(3)), "id", "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
