@@ -10,7 +10,7 @@ from revlake.functions import scalars as S
 from revlake.operators import enrich as E
 from revlake.operators import marts as MT
 from revlake.operators.silver import ROW_KEY, clean_reviews, silver_view
-from revlake.plans.jobs import daily_tables, register_marts, write_partitioned
+from revlake.plans.jobs import broadcast_keys, daily_tables, register_marts, write_partitioned
 from revlake.session import configure, stored
 from revlake.sources import readers, schemas
 from revlake.sources.loads import in_years
@@ -52,12 +52,12 @@ def apply_new_metadata(
     with RunLease(spark, base, owner) as lease:
         before = daily_tables(spark, base)
         old = spark.read.schema(schemas.RAW_PRODUCT_META).parquet(before["bronze_product_meta"])
-        changed = stored(changed_products(old, meta), "changed-products")
+        changed = broadcast_keys(stored(changed_products(old, meta), "changed-products"))
         after = before
         if not changed.isEmpty():
             folder = f"{base}/runs/{uuid.uuid4().hex}"
             after = before | {name: f"{folder}/{name}" for name in before if name != "bronze_reviews"}
-            meta.write.parquet(after["bronze_product_meta"])
+            meta.write.option("compression", "zstd").parquet(after["bronze_product_meta"])
             products = meta.join(changed, "parent_asin", "left_semi")
 
             silver = readers.silver_table(spark, before["silver"])
@@ -65,15 +65,15 @@ def apply_new_metadata(
             years = {r[0] for r in touched.select("review_year").distinct().collect()}
             fresh = clean_reviews(touched.select(*RAW_COLUMNS), products)
             kept = silver.join(changed, "parent_asin", "left_anti").select(*silver.columns)
-            write_partitioned(kept.unionByName(fresh), after["silver"], "review_year")
+            write_partitioned(kept.unionByName(fresh.hint("rebalance", "review_year")), after["silver"], "review_year", spread=False)
 
             # The fact matches by another key than Silver: reviews without a parent key use their own.
             unified = changed.withColumnRenamed("parent_asin", "asin_unified")
             fact = readers.gold_reviews(spark, before["gold_fact"])
             reviews = silver.withColumn("asin_unified", E.unified_key()).join(unified, "asin_unified", "left_semi")
-            enriched = E.gold_fact(reviews, products, lexicon, run)
+            enriched = E.gold_fact(reviews, products, lexicon, run, spread=True)
             kept = fact.join(unified, "asin_unified", "left_anti").select(*fact.columns)
-            write_partitioned(kept.unionByName(enriched), after["gold_fact"], "review_year")
+            write_partitioned(kept.unionByName(enriched), after["gold_fact"], "review_year", spread=False)
 
             view = silver_view(readers.silver_table(spark, after["silver"]).where(in_years("review_year", years)))
             for name, mart in MT.build_marts(view).items():
