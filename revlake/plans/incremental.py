@@ -86,8 +86,8 @@ def load_gold_fact(
         if changed is not None and not changed.isEmpty():
             raise ValueError("the fact was scored with another lexicon; rescore it first")
         (fact,) = published_tables(spark, fact_table(root))
-        new = E.gold_fact(_new_reviews(spark, landing, fact), meta, lexicon, run, keep=ROW_KEY)
-        grown = fact.appended(*fact.write(new))
+        new = E.gold_fact(_new_reviews(spark, landing, fact), meta, lexicon, run, keep=ROW_KEY, spread=True)
+        grown = fact.appended(*fact.write(new, spread=False))
         lease.publish(grown.state() | (_kept_lexicon(root, lexicon) if changed is None else {}))
 
 
@@ -121,7 +121,7 @@ def rescore_gold_fact(spark: SparkSession, root: str, lexicon: DataFrame, run: E
         rows = fact.read(spark, years)
         scored = E.sentiment_features(rows.where(touched).drop(*SE.SCORE_COLUMNS, *SE.ENSEMBLE_COLUMNS), lexicon, text="review_text")
         rescored = E.stamp_lineage(E.rating_alignment(scored), run)
-        load = fact.write(rows.where(~touched).unionByName(rescored.select(*rows.columns)))
+        load = fact.write(rows.where(~touched).unionByName(rescored.select(*rows.columns)), spread=False)
         lease.publish(fact.without(years).appended(*load).state() | _kept_lexicon(root, lexicon))
 
 

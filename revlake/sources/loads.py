@@ -68,12 +68,16 @@ class LoadTable:
         stored = StructType([*self.schema.fields]).add(LOAD, StringType())
         return spark.read.schema(stored).parquet(self.path).where(self.live(years)).select(*self.schema.fieldNames())
 
-    def write(self, rows: DataFrame) -> tuple[str, tuple[int | None, ...]]:
-        """Write ``rows`` as a load of its own, not published yet; return its name and years."""
+    def write(self, rows: DataFrame, spread: bool = True) -> tuple[str, tuple[int | None, ...]]:
+        """Write ``rows`` as a load of its own, not published yet; return its name and years.
+
+        Rows that lie in tasks by year already needn't be ``spread`` by it.
+        """
         load = f"r{uuid.uuid4().hex}"
         path = f"{self.path}/{LOAD}={load}"
-        spread = rows.select(*self.schema.fieldNames()).hint("rebalance", self.year)
-        spread.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(self.year).parquet(path)
+        rows = rows.select(*self.schema.fieldNames())
+        writer = (rows.hint("rebalance", self.year) if spread else rows).write.option("compression", "zstd")
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(self.year).parquet(path)
         written = rows.sparkSession.read.schema(self.schema).parquet(path).select(self.year).distinct().collect()
         return load, tuple(sorted((r[0] for r in written), key=lambda y: (y is not None, y)))
 

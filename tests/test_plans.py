@@ -94,3 +94,11 @@ def test_tables_stay_in_place_when_few_keys_are_looked_up(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_loads_laid_out_by_year_are_written_from_their_tasks(spark, tmp_dir):
+    table = LoadTable(tmp_dir, "t", StructType.fromDDL("id long, year int"), "year")
+    rows = spark.range(0, 90, 1, 3).withColumn("year", F.lit(2020))
+    load, years = table.write(rows, spread=False)
+    stored = table.appended(load, years).read(spark)
+    assert stored.count() == 90 and len(stored.inputFiles()) == 3
