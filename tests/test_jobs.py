@@ -319,3 +319,9 @@ def test_approximate_products_per_month(spark, data_root):
         assert approx[key][0] == n
         est = approx[key][1]
         assert est == u if u < 100 else abs(est - u) <= 0.05 * u
+
+
+def test_csv_exports_are_compressed(spark, tmp_dir):
+    sinks.write_csv(spark.range(10), f"{tmp_dir}/csv")
+    parts = [f for f in os.listdir(f"{tmp_dir}/csv") if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
