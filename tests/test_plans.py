@@ -86,6 +86,12 @@ def test_fact_rows_are_spread_by_year_before_they_are_scored(spark, root):
     assert text.index("[\\p{L}']+") < text.index("REBALANCE")
 
 
+def test_upserts_shuffle_each_value_once(spark):
+    rows = spark.createDataFrame([("r", "t", 1)], "review_id string, text string, landed_at long")
+    partial = [line for line in plan(J.latest_versions(rows)).splitlines() if "partial_max" in line]
+    assert partial and all(line.split("functions=")[1].count("text#") == 1 for line in partial)
+
+
 def test_tables_stay_in_place_when_few_keys_are_looked_up(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
