@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from revlake.llm import language_model
 from revlake.llm.language_model import score_documents
 
 PHRASE = "amber basalt cobalt dolomite".split()
@@ -60,3 +61,27 @@ def test_counts_and_base_score(spark):
             base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
             assert (x.n_tokens, x.n_known, x.train_tokens) == (len(words), sum(w in counts for w in words), total)
             assert math.isclose(x.base_score, base, rel_tol=1e-9)
+
+
+def test_word_pairs_travel_in_packs(spark, monkeypatch):
+    r = random.Random(7)
+    texts = [" ".join(f"w{r.randrange(40)}" for _ in range(500)) for _ in range(40)]
+    rows, stored = [], language_model.stored
+
+    def counted(df, label):
+        kept = stored(df, label)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    scored(spark, texts, [])
+    pairs = {pair for t in texts for pair in zip(t.split(), t.split()[1:])}
+    assert sum(rows) < len(pairs)
+
+
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    texts, probes = made_up_texts(), ["elm fir", "amber basalt new", ""]
+    whole = scored(spark, texts, probes)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 200)
+    for one, other in zip(sum(whole, []), sum(scored(spark, texts, probes), [])):
+        assert one.doc_id == other.doc_id and math.isclose(one.score, other.score, rel_tol=1e-9)
