@@ -10,6 +10,7 @@ migrate together into fewer islands, where they find new partners.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -30,16 +31,19 @@ ELITE_FILL = 0.999  # a sequence this full is settled
 # Pieces left in loosely filled sequences that one island can finish.
 LAST = 2 * ISLAND
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID, checksums: bool = False) -> DataFrame:
     """Token ids of every whole text, closed by ``end_id``, in pieces of at most ``sequence``.
 
     Only longer documents are cut: the first piece takes the odd rest, all
     others are full.  A null or empty text is one piece with ``end_id`` alone.
+    With ``checksums``, ``ids_crc32`` of the ids as little-endian 32-bit numbers
+    stands in place of ``ids``, which then never leave the task that made them.
     """
     end = np.array([end_id], "<u4")
+    last, kind = ("ids_crc32", "long") if checksums else ("ids", "array<int>")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,16 +58,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
                 at += len(texts)
                 doc_ids, piece, begin, length = zip(*rows)
                 bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                every = np.concatenate(ids)
+                if checksums:
+                    held = pa.array([zlib.crc32(every[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+                else:
+                    held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(every.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(doc_ids, pa.int64()), pa.array(piece, pa.int32()), pa.array(begin, pa.int64()),
-                        pa.array(length, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids).view(np.int32))),
+                        pa.array(length, pa.int64()), held,
                     ],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    ["doc_id", "piece", "start", "length", last],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, f"{PIECES}, {last} {kind}")
 
 
 def best_fit(sizes: list[int], items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:

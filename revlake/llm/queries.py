@@ -64,8 +64,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
-    return packing.pack_pieces(token_files.with_checksums(pieces))
+    return packing.pack_pieces(packing.token_pieces(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), checksums=True))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,15 @@ def test_pieces_encode_like_whole_texts(name):
         assert ids.tolist() == whole.ids, repr(text)
 
 
+def test_checksums_of_pieces_are_made_where_the_ids_are(docs, tokenizer):
+    summed = packing.token_pieces(docs, tokenizer, 512, checksums=True)
+    places = ["doc_id", "piece", "start", "length"]
+    ids = {tuple(r[c] for c in places): zlib.crc32(np.array(r.ids, "<i4").tobytes()) for r in packing.token_pieces(docs, tokenizer, 512).collect()}
+    assert {tuple(r[c] for c in places): r.ids_crc32 for r in summed.collect()} == ids
+    # One pass through Python: ids that went to a second one would be held twice.
+    assert summed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_packing_keeps_every_token_in_few_sequences(docs, tokenizer):
     rows = packing.pack_pieces(packing.token_pieces(docs, tokenizer, 512), 512).collect()
     sequences, texts = {}, {}
