@@ -157,14 +157,19 @@ def _links(members: DataFrame, visits: DataFrame | None, percent: int) -> DataFr
     return stored(asked.groupBy("block", "share").applyInArrow(_searcher(percent), "node long, low long"), "links")
 
 
-def _possible(sets: DataFrame, percent: int) -> DataFrame:
-    """Ids of the distinct ``sets`` that may have a partner: all but those too many of
-    whose low hashes occur in no other set."""
-    low = sets.select("doc_id", F.explode("low").alias("hash"))
-    common = low.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = low.join(common, "hash").groupBy("doc_id").agg(F.count("*").alias("shared"))
+def _possible(known: DataFrame, percent: int) -> DataFrame:
+    """Ids of the distinct sets among ``known`` that may have a partner: all but those too many
+    of whose low hashes occur in no other set."""
+    # One document stands for all with the same set.
+    sets = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    low = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
+    # A hash of one set alone names that set, so hashes travel once and none is joined back.
+    alone = low.select("doc_id", F.explode("low").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"))
+    missing = alone.where("sets = 1").groupBy("doc_id").agg(F.count("*").alias("missing"))
+    # An id that stands for several sets stays, as their missing hashes can't be told apart.
+    ids = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("own"))
     spare = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100")
-    return sets.join(shared, "doc_id", "left").where(F.coalesce("shared", F.lit(0)) >= F.size("low") - spare).select("doc_id")
+    return ids.join(missing, "doc_id", "left").where((F.col("own") > 1) | (F.coalesce("missing", F.lit(0)) <= spare)).select("doc_id")
 
 
 def _rare_shared(members: DataFrame, percent: int) -> DataFrame:
@@ -192,10 +197,8 @@ def overlap_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     summaries = stored(texts.mapInArrow(_summaries(shingle), "doc_id long, n_shingles long, digest binary, low array<long>"), "shingles")
-    # One document stands for all with the same set.
     known = summaries.where("doc_id is not null and digest is not null")
-    sets = known.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "low"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
-    possible = stored(_possible(sets.select("doc_id", "s.*"), percent), "possible")
+    possible = stored(_possible(known, percent), "possible")
     if possible.count() <= IDS_TO_ALL:
         possible = F.broadcast(possible)
     wanted = texts.join(possible, "doc_id", "left_semi").mapInArrow(_whole_sets(shingle), "doc_id long, hashes array<long>")
@@ -225,7 +228,8 @@ def overlap_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
         .distinct()
         .join(visits, ["doc_id", "block"], "left_anti")
     )
-    copies = known.select("doc_id", "digest").join(sets.selectExpr("digest", "doc_id as low"), "digest").selectExpr("doc_id as node", "low")
+    sets = known.groupBy("digest").agg(F.min("doc_id").alias("low"))
+    copies = known.select("doc_id", "digest").join(sets, "digest").selectExpr("doc_id as node", "low")
     links = links.unionByName(_links(members, stored(more, "visits"), percent)).unionByName(copies)
     groups = connected_components(links)
     found = summaries.join(groups, summaries["doc_id"] == groups["node"], "left")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from revlake.llm.shingle_overlap import InvertedLists, overlap_groups
+from revlake.llm.shingle_overlap import InvertedLists, _possible, overlap_groups
 
 WORDS = "river stone cloud meadow lantern window bridge garden thunder copper velvet harbor willow ember frost".split()
 
@@ -68,6 +68,21 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     assert overlap_groups(docs.limit(0)).count() == 0
 
 
+def test_an_id_of_two_texts_keeps_the_links_of_both(spark):
+    text, other = prose(1, 60), prose(2, 200)
+    rows = [(2, text), (2, other), (3, ["changed", *text[1:]]), (4, prose(3, 60))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in overlap_groups(docs).collect()) == [(2, 2), (2, 2), (3, 2), (4, 4)]
+
+
+def test_hashes_travel_once_to_set_documents_aside(spark):
+    rows = [(1, 10, b"a", list(range(10))), (2, 10, b"b", list(range(1, 11))), (3, 10, b"c", list(range(50, 60))), (4, 10, b"a", list(range(10)))]
+    known = spark.createDataFrame(rows, "doc_id long, n_shingles long, digest binary, low array<long>")
+    found = _possible(known, 85)
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("explode(") == 1
+
+
 def test_search_finds_every_partner():
     r = np.random.default_rng(3)
     base = r.choice(5000, 200, replace=False)
