@@ -23,6 +23,10 @@ from revlake.session import stored
 RARITY_BITS = 16
 # Rare words that two lines must share to be compared.
 SHARED = 2
+# Lines of more words have a second bitmap, as they differ in most bits of one anyway.
+LONG = 64
+# Pairs whose lines' places, some 40 bytes each, may be sent to every executor.
+PAIRS_TO_ALL = 250_000
 
 
 def _words(text: Column) -> Column:
@@ -61,19 +65,24 @@ def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
         F.transform("hashes", lambda h: F.coalesce(F.get(rarity, _bucket(h)), F.lit(0)) + F.shiftrightunsigned(h, RARITY_BITS))
     )
     one = F.lit(1).cast("long")
-    parity = F.aggregate(
-        "hashes",
-        F.lit(0).cast("long"),
-        lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))),
+    bit = lambda w: F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))
+    parity = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    # Of the words whose next bit is set; with ``parity`` that makes 128 bits.
+    half = F.when(
+        F.size("hashes") > LONG,
+        F.aggregate(
+            F.filter("hashes", lambda w: w.bitwiseAND(F.lit(64)) != 0),
+            F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)),
+        ),
     )
     # With one word more than it takes to share one, similar lines share two.
     rarest = F.slice("words", F.lit(1), (F.col("size") - _needed(F.col("size"), similarity) + SHARED).cast("int"))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .select("doc_id", "place", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
-        .select("doc_id", "place", F.size("hashes").alias("size"), ordered.alias("words"), parity.alias("parity"))
+        .select("doc_id", "place", F.size("hashes").alias("size"), ordered.alias("words"), parity.alias("parity"), half.alias("half"))
         .select(
-            "doc_id", "place", "size", "parity",
+            "doc_id", "place", "size", "parity", "half",
             F.xxhash64("words").alias("key"),
             F.xxhash64(F.lit(1), "words").alias("key2"),
             # Two words that share the upper half only cost a needless comparison.
@@ -89,7 +98,8 @@ def _overlap(size: Column, e_size: Column, similarity: float) -> Column:
 
 def _may_match(size: Column, e_size: Column, similarity: float) -> Column:
     """Whether sizes and parity bitmaps leave room for the overlap."""
-    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity")))
+    parity, half = F.col("parity").bitwiseXOR(F.col("e_parity")), F.col("half").bitwiseXOR(F.col("e_half"))
+    differing = F.coalesce(F.bit_count(half) + F.bit_count(parity.bitwiseXOR(half)), F.bit_count(parity))
     return (
         (size >= similarity * e_size - 1e-9)
         & (e_size >= similarity * size - 1e-9)
@@ -104,10 +114,10 @@ def _leaders(firsts: DataFrame, similarity: float) -> DataFrame:
     earliest variant here, and not each other.
     """
     neighbours = [F.when(F.size("rarest") > i + 1, F.xxhash64(F.get("rarest", F.lit(i)), F.get("rarest", F.lit(i + 1)))) for i in range(3)]
-    rows = firsts.select("at", "size", "parity", F.explode(F.array_compact(F.array(*neighbours))).alias("both"))
-    leader = rows.groupBy("both").agg(F.min(F.struct("at", "size", "parity")).alias("e"), F.count("*").alias("lines")).where("lines > 1")
+    rows = firsts.select("at", "size", "parity", "half", F.explode(F.array_compact(F.array(*neighbours))).alias("both"))
+    leader = rows.groupBy("both").agg(F.min(F.struct("at", "size", "parity", "half")).alias("e"), F.count("*").alias("lines")).where("lines > 1")
     return (
-        rows.join(leader.select("both", F.col("e.at").alias("e_at"), F.col("e.size").alias("e_size"), F.col("e.parity").alias("e_parity")), "both")
+        rows.join(leader.select("both", *[F.col(f"e.{c}").alias(f"e_{c}") for c in ("at", "size", "parity", "half")]), "both")
         .where(F.col("at") > F.col("e_at"))
         .where(_may_match(F.col("size"), F.col("e_size"), similarity))
         .select("at", "e_at")
@@ -116,28 +126,33 @@ def _leaders(firsts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _candidates(firsts: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of an earlier line and a later, unsettled one that share a rare word and pass the filters."""
+    """Pairs of an earlier line and a later, unsettled one that pass the filters, with the number of rare words they share."""
     firsts = firsts.join(settled.withColumn("settled", F.lit(True)), "at", "left")
     # Flat and packed, as this is the largest shuffle: size above, rank below.
     # The sign tells settled lines, which only serve as earlier ones.
-    words = firsts.select("at.doc_id", "at.place", "size", "parity", "settled", F.posexplode("rarest").alias("rank", "word"))
+    words = firsts.select("at.doc_id", "at.place", "size", "parity", "half", "settled", F.posexplode("rarest").alias("rank", "word"))
     span = F.col("size").cast("long") * 2**32 + F.col("rank")
-    words = words.select("word", "doc_id", "place", "parity", F.when(F.col("settled"), -span).otherwise(span).alias("span"))
+    words = words.select("word", "doc_id", "place", "parity", "half", F.coalesce(F.when(F.col("settled"), -span).otherwise(span), F.lit(0)).alias("span"))
     # Dealt by word once, for both sides of the join.
     words = words.repartition("word")
-    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("doc_id", "place", "parity")], F.abs("span").alias("e_span"))
+    early = words.select("word", *[F.col(c).alias(f"e_{c}") for c in ("doc_id", "place", "parity", "half")], F.abs("span").alias("e_span"))
     size, e_size = F.shiftright("span", 32), F.shiftright("e_span", 32)
     rank, e_rank = F.col("span").bitwiseAND(F.lit(2**32 - 1)), F.col("e_span").bitwiseAND(F.lit(2**32 - 1))
     before = (F.col("e_doc_id") < F.col("doc_id")) | ((F.col("e_doc_id") == F.col("doc_id")) & (F.col("e_place") < F.col("place")))
     return (
-        words.where("span > 0").join(early, "word")
-        .where(before)
+        words.join(early, "word")
+        # Settled lines go here, and ``span`` is never null: a filter on one side alone would shuffle the words twice.
+        .where(F.when(F.col("span") > 0, before))
         .where(_may_match(size, e_size, similarity))
         # Of the shared words, all but the first already have others before them.
         .where(F.least(size - rank, e_size - e_rank) >= _overlap(size, e_size, similarity) - (SHARED - 1))
-        .groupBy("doc_id", "place", "e_doc_id", "e_place").count()
-        .where(F.col("count") >= SHARED)
-        .select(F.struct("doc_id", "place").alias("at"), F.struct(F.col("e_doc_id").alias("doc_id"), F.col("e_place").alias("place")).alias("e_at"))
+        .groupBy("doc_id", "place", "e_doc_id", "e_place").agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= SHARED)
+        .select(
+            F.struct("doc_id", "place").alias("at"),
+            F.struct(F.col("e_doc_id").alias("doc_id"), F.col("e_place").alias("place")).alias("e_at"),
+            "shared",
+        )
     )
 
 
@@ -145,6 +160,8 @@ def _lines_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The text of each line in the pairs and its number of distinct words."""
     lines = pairs.select(F.explode(F.array("at", "e_at")).alias("at"))
     places = lines.groupBy("at.doc_id").agg(F.collect_set("at.place").alias("places"))
+    if pairs.count() <= PAIRS_TO_ALL:
+        places = F.broadcast(places)  # so that no text is shuffled
     return (
         docs.join(places, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
@@ -155,7 +172,7 @@ def _lines_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Later lines of the pairs whose words really are that similar."""
-    pairs = stored(pairs, "line-pairs")
+    pairs = stored(pairs.select("at", "e_at"), "line-pairs")
     # Lines travel as text, which takes far less room than lists of words.
     lines = stored(_lines_of(docs, pairs), "line-texts")
     early = lines.select(*[F.col(c).alias(f"e_{c}") for c in lines.columns])
@@ -179,13 +196,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = stored(line_sets(docs, similarity), "line-sets").where("size > 0")
     firsts = stored(
         lines.where(F.col("size") >= shortest).groupBy("key", "key2", "size", "parity")
-        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.first("rarest").alias("rarest"))
-        .select("at", "size", "parity", "rarest"),
+        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.first("half").alias("half"), F.first("rarest").alias("rarest"))
+        .select("at", "size", "parity", "half", "rarest"),
         "first-lines",
     )
     # Most variants of a line are settled by the earliest one; only the others meet the rest.
     settled = _similar(docs, _leaders(firsts, similarity), similarity)
-    near = settled.unionByName(_similar(docs, _candidates(firsts, settled, similarity), similarity))
+    pairs = stored(_candidates(firsts, settled, similarity), "candidates")
+    # A line first meets whom it shares most with, and the others only if that one is too different.
+    likeliest = _similar(docs, pairs.groupBy("at").agg(F.max_by("e_at", F.struct("shared", "e_at")).alias("e_at")), similarity)
+    others = _similar(docs, pairs.join(likeliest, "at", "left_anti"), similarity)
+    near = settled.unionByName(likeliest).unionByName(others)
     first = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "place")).alias("at"))
     exact = lines.select("doc_id", "place").join(first.select("at.doc_id", "at.place"), ["doc_id", "place"], "left_anti")
     return exact.unionByName(near.select("at.doc_id", "at.place"))

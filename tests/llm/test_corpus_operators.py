@@ -95,6 +95,22 @@ def test_repeated_lines_match_all_pairs(docs):
         assert kept[k] == (lines, sum(d == k for d, _ in gone))
 
 
+def test_few_lines_are_compared_word_by_word(spark, monkeypatch):
+    r = random.Random(8)
+    vocabulary = [f"word{k}" for k in range(1500)]
+    # Long lines that share many words without being alike, and variants of one line.
+    unlike = [r.sample(vocabulary, 130) for _ in range(60)]
+    base = [f"base{k}" for k in range(40)]
+    variants = [[f"new{r.randrange(10**6)}" if k in gone else w for k, w in enumerate(base)] for gone in (set(r.sample(range(40), 2)) for _ in range(60))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(unlike + variants)], "doc_id long, text string")
+    compared, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda d, pairs, s: compared.append(pairs.count()) or similar(d, pairs, s))
+    sets = [set(t) for t in unlike + variants]
+    gone = {k for k, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) for b in sets[:k])}
+    assert {x.doc_id for x in line_dedup.repeated_lines(docs).collect()} == gone
+    assert sum(compared) <= 4 * len(variants)
+
+
 def test_short_lines_repeat_too(spark):
     lines = ["a b c d", "x", "A  b c d e", "b c d", "a b c", "x", "x y", "e d c b a f", "g h i j k", "g h i j"]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
