@@ -111,6 +111,21 @@ def test_few_lines_are_compared_word_by_word(spark, monkeypatch):
     assert sum(compared) <= 4 * len(variants)
 
 
+def test_variants_of_one_line_do_not_all_meet(spark, monkeypatch):
+    r = random.Random(12)
+    base = [f"base{k}" for k in range(70)]
+    # Made-up variants: each has 4 to 9 words replaced by new ones.
+    variants = [[f"new{r.randrange(10**6)}" if k in gone else w for k, w in enumerate(base)] for gone in (set(r.sample(range(70), r.randint(4, 9))) for _ in range(300))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(variants)], "doc_id long, text string")
+    made, stored = {}, line_dedup.stored
+    sets = [set(t) for t in variants]
+    gone = {k for k, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) for b in sets[:k])}
+    monkeypatch.setattr(line_dedup, "stored", lambda df, label: made.setdefault(f"{label}{len(made)}", stored(df, label)))
+    assert {x.doc_id for x in line_dedup.repeated_lines(docs).collect()} == gone
+    pairs = next(df for label, df in made.items() if label.startswith("candidates"))
+    assert pairs.count() <= 4 * len(variants)
+
+
 def test_short_lines_repeat_too(spark):
     lines = ["a b c d", "x", "A  b c d e", "b c d", "a b c", "x", "x y", "e d c b a f", "g h i j k", "g h i j"]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
